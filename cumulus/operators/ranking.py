@@ -45,7 +45,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_num") -
     mask = (1 << _POSITION_BITS) - 1
     numbered = positioned.join(F.broadcast(offsets), part == F.col("_part"))
     return numbered.select(
-        (F.col("_offset") + F.bitwise_and(F.col("_pos"), F.lit(mask)) + 1).alias(name),
+        (F.col("_offset") + F.col("_pos").bitwiseAND(F.lit(mask)) + 1).alias(name),
         *[F.col(f"`{c}`") for c in df.columns],
     )
 
