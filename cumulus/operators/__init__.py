@@ -24,12 +24,14 @@ from cumulus.operators.increments import (
 from cumulus.operators.quality import column_quality, rejected, rejection_reason, repeated_reports
 from cumulus.operators.ranking import number_rows, rank_by_ratio, top_k_per_group
 from cumulus.operators.reshape import (
+    day_array,
     day_columns,
     days_between,
     first_nonzero_day,
     project_by_position,
     range_total,
-    sum_wide_by,
+    exploded_days,
+    sum_days_by,
     weekday_deltas,
     wide_to_long,
 )
@@ -42,6 +44,7 @@ __all__ = [
     "counter_decreases",
     "daily_increments",
     "daily_table",
+    "day_array",
     "day_columns",
     "days_between",
     "diff_exact_offset",
@@ -61,7 +64,8 @@ __all__ = [
     "rejection_reason",
     "repeated_reports",
     "sum_counts",
-    "sum_wide_by",
+    "exploded_days",
+    "sum_days_by",
     "top_k_per_group",
     "typed_reports",
     "weekday_deltas",

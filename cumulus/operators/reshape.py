@@ -4,8 +4,12 @@ A wide feed has identity columns and then one text column per day, named
 d_yyyy_MM_dd.  Column names are metadata, so the day list is read from the
 schema on the driver; all values are handled by Spark.
 
-Row-wise operations (range totals, first non-zero day, weekly deltas) are
-plain column expressions: they need no shuffle and no window, and repeated
+Each row's day cells are gathered into one array in date order.  Long form
+is a ``posexplode`` of that array, with the date computed from the
+position; per-row arithmetic (range totals, first non-zero day, weekly
+deltas) uses array functions.  Compared with one expression per day column,
+this keeps plans small, so hundreds of day columns cost little planning or
+code-generation time.  Row-wise operations need no shuffle, and repeated
 input rows simply give repeated output rows.
 """
 
@@ -17,7 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.functions.parsing import count_decimal, count_value, day_column_date, day_name_to_date
+from cumulus.functions.parsing import count_decimal, count_value, day_column_date
 
 Parser = Callable[[Column | str], Column]
 
@@ -39,46 +43,78 @@ def project_by_position(df: DataFrame, positions: Sequence[int] | range) -> Data
     return df.select(*[F.col(f"`{cols[i]}`") for i in positions])
 
 
-def wide_to_long(
+def _cells(days: list[tuple[str, _dt.date]]) -> Column:
+    return F.array(*[F.col(f"`{n}`") for n, _ in days])
+
+
+def _date_at(days: list[tuple[str, _dt.date]], pos: Column) -> Column:
+    """Date of the zero-based position ``pos`` in ``days``."""
+    dates = [d for _, d in days]
+    step = (dates[1] - dates[0]).days if len(dates) > 1 else 1
+    regular = all((b - a).days == step for a, b in zip(dates, dates[1:]))
+    if regular:
+        return F.date_add(F.lit(dates[0]), (pos * step).cast("int"))
+    return F.element_at(F.array(*[F.lit(d) for d in dates]), (pos + 1).cast("int"))
+
+
+def exploded_days(
     df: DataFrame,
     ids: Sequence[str | Column],
     value_name: str = "value",
     date_name: str = "observation_date",
     parse: Parser = count_value,
+    days: list[tuple[str, _dt.date]] | None = None,
 ) -> DataFrame:
-    """One row per input row and day column: ids, the day's date and the parsed cell.
-
-    Identity columns may be expressions (already aliased).  Every day column
-    is unpivoted in one call, so the plan has a single Expand, not one
-    projection per day.
-    """
+    """One row per input row and day column: ids, the day's date and the parsed cell."""
+    days = day_columns(df) if days is None else days
     id_cols = [F.col(i) if isinstance(i, str) else i for i in ids]
-    names = [n for n, _ in day_columns(df)]
-    projected = df.select(*id_cols, *[F.col(n) for n in names])
-    id_names = projected.columns[: len(id_cols)]
-    long = projected.unpivot(id_names, names, "_day", "_cell")
-    return long.select(
+    if not days:
+        empty = df.select(*id_cols).limit(0)
+        return empty.select(
+            "*", F.lit(None).cast("date").alias(date_name), parse(F.lit(None).cast("string")).alias(value_name)
+        )
+    exploded = df.select(*id_cols, F.posexplode(_cells(days)).alias("_pos", "_cell"))
+    id_names = exploded.columns[: len(id_cols)]
+    return exploded.select(
         *id_names,
-        day_name_to_date("_day").alias(date_name),
-        parse("_cell").alias(value_name),
+        _date_at(days, F.col("_pos")).alias(date_name),
+        parse(F.col("_cell")).alias(value_name),
     )
 
 
-def sum_wide_by(df: DataFrame, keys: Sequence[str], parse: Parser = count_value) -> DataFrame:
-    """Sum every day column per group of ``keys``, still in wide form.
+def wide_to_long(
+    df: DataFrame,
+    ids: Sequence[str | Column],
+    value_name: str = "value",
+    date_name: str = "observation_date",
+    parse: Parser = count_value,
+) -> DataFrame:
+    """Long form of a wide feed: (ids..., date, value) for every row and day column.
+
+    Identity columns may be expressions (already aliased).
+    """
+    return exploded_days(df, ids, value_name, date_name, parse)
+
+
+def sum_days_by(
+    df: DataFrame,
+    keys: Sequence[str],
+    value_name: str = "value",
+    parse: Parser = count_value,
+) -> DataFrame:
+    """Per group of ``keys`` and day: the sum of the parsed cells.
 
-    Aggregating before unpivoting keeps map-side partial aggregation to one
-    row per group and partition, so a hot country costs no more shuffle
-    than a small one.  Sums skip NULL cells and are NULL when all are NULL.
+    The group-by is partially aggregated before its shuffle, so each task
+    sends at most one row per group and day, however many rows a hot
+    country has.  Sums skip NULL cells and are NULL when all are NULL.
     """
-    names = [n for n, _ in day_columns(df)]
-    return df.groupBy(*keys).agg(*[F.sum(parse(n)).alias(n) for n in names])
+    long = exploded_days(df, keys, value_name, parse=parse)
+    return long.groupBy(*keys, "observation_date").agg(F.sum(value_name).alias(value_name))
 
 
-def _balanced_sum(terms: list[Column]) -> Column:
-    while len(terms) > 1:
-        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
-    return terms[0]
+def day_array(df: DataFrame) -> Column:
+    """All day cells of a row as one array, in date order."""
+    return _cells(day_columns(df))
 
 
 def range_total(
@@ -86,17 +122,22 @@ def range_total(
     start: _dt.date,
     end: _dt.date,
     parse: Parser = count_value,
+    cells: Column | None = None,
 ) -> Column:
     """Per-row total of the day cells from ``start`` to ``end`` (inclusive).
 
     NULL and unparseable cells count as 0, and the total is 0 when no day
     falls in the range.  Sums are 64-bit, so long seasons of large running
-    totals do not overflow.
+    totals do not overflow.  ``cells`` may name a column already holding
+    :func:`day_array` of ``df``, so several ranges share one array.
     """
-    names = days_between(df, start, end)
-    if not names:
-        return F.lit(0).cast("long")
-    return _balanced_sum([F.coalesce(parse(n), F.lit(0).cast("long")) for n in names])
+    days = day_columns(df)
+    inside = [i for i, (_, d) in enumerate(days) if start <= d <= end]
+    zero = F.lit(0).cast("long")
+    if not inside:
+        return zero
+    window = F.slice(_cells(days) if cells is None else cells, inside[0] + 1, len(inside))
+    return F.aggregate(window, zero, lambda acc, x: acc + F.coalesce(parse(x), zero))
 
 
 def first_nonzero_day(df: DataFrame) -> Column:
@@ -105,10 +146,12 @@ def first_nonzero_day(df: DataFrame) -> Column:
     Negative values count; NULL, empty and non-numeric cells are skipped and
     "0.0" is zero.  NULL when no cell counts.
     """
-    return F.coalesce(
-        *[F.when(count_decimal(n) != 0, F.lit(d)) for n, d in day_columns(df)],
-        F.lit(None).cast("date"),
-    )
+    days = day_columns(df)
+    if not days:
+        return F.lit(None).cast("date")
+    flags = F.transform(_cells(days), lambda x: F.coalesce(count_decimal(x) != 0, F.lit(False)))
+    position = F.array_position(flags, True)
+    return F.when(position > 0, _date_at(days, position - 1))
 
 
 def weekday_deltas(
@@ -126,14 +169,15 @@ def weekday_deltas(
     per input row and kept day, without any shuffle.
     """
     kept = [(n, d) for n, d in day_columns(df) if d.isoweekday() % 7 + 1 == weekday]
-    structs = []
-    previous = None
-    for name, day in kept:
-        current = parse(name)
-        delta = current - (F.lit(0).cast("long") if previous is None else previous)
-        structs.append(F.struct(F.lit(day).alias(date_name), delta.alias(value_name)))
-        previous = current
-    if not structs:
-        empty = F.array().cast(f"array<struct<{date_name}:date,{value_name}:bigint>>")
-        return df.select(*ids, F.inline(empty))
-    return df.select(*ids, F.inline(F.array(*structs)))
+    id_cols = [F.col(i) for i in ids]
+    if not kept:
+        return df.select(
+            *id_cols, F.lit(None).cast("date").alias(date_name), F.lit(None).cast("long").alias(value_name)
+        ).limit(0)
+    values = F.transform(_cells(kept), lambda x: parse(x))
+    zero = F.lit(0).cast("long")
+    deltas = F.transform(
+        values, lambda x, i: x - F.when(i == 0, zero).otherwise(F.element_at(values, F.greatest(i, F.lit(1))))
+    )
+    exploded = df.select(*id_cols, F.posexplode(deltas).alias("_pos", value_name))
+    return exploded.select(*ids, _date_at(kept, F.col("_pos")).alias(date_name), value_name)

@@ -3,8 +3,9 @@
 State lives in a folder on shared storage:
 
 - ``reports``: every distinct report seen so far (raw text, serial number
-  dropped), partitioned by parsed observation day.
-- ``daily``: the daily table, partitioned by observation day.
+  dropped) with its parsed observation day, partitioned by month.
+- ``daily``: the daily table, partitioned by observation day, one file per
+  day (a day holds one row per country).
 - ``bad_dates``: serial numbers of reports whose date does not parse.
 - ``weekly``: weekly increments derived from ``daily`` (when requested).
 
@@ -41,6 +42,7 @@ from cumulus.sources.feeds import REPORT_COLUMNS
 from cumulus.sources.tables import read_table, table_exists, write_table
 
 DAY = "_day"
+MONTH = "_month"
 DAILY_COLUMNS = ["country_region", "observation_date", "confirmed", "deaths", "recovered"]
 WEEKLY_COLUMNS = ["country_region", "date", "new_cases", "new_deaths", "new_recovered"]
 
@@ -69,29 +71,37 @@ def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> None
             batch.select(*REPORT_COLUMNS)
             .withColumn(DAY, report_date("observation_date"))
             .where(F.col(DAY).isNotNull())
+            .withColumn(MONTH, F.date_format(DAY, "yyyy-MM"))
             .distinct()
         )
+        touched = candidates.select(MONTH, DAY).distinct().persist()
         fresh = candidates
         if table_exists(spark, paths["reports"]):
-            seen = read_table(spark, paths["reports"])
-            fresh = _anti_join_all(candidates, seen, REPORT_COLUMNS + [DAY])
-        write_table(fresh, paths["reports"], partition_by=[DAY], mode="append")
+            seen = read_table(spark, paths["reports"]).join(
+                touched.select(MONTH).distinct(), MONTH, "left_semi"
+            )
+            fresh = _anti_join_all(candidates, seen, REPORT_COLUMNS + [DAY, MONTH])
+        write_table(fresh, paths["reports"], partition_by=[MONTH], mode="append")
 
         if not table_exists(spark, paths["reports"]):
             return
-        touched = candidates.select(DAY).distinct()
-        stored = read_table(spark, paths["reports"]).join(touched, DAY, "left_semi")
-        typed = typed_reports(stored.drop(DAY))
+        stored = (
+            read_table(spark, paths["reports"])
+            .join(touched.select(MONTH).distinct(), MONTH, "left_semi")
+            .join(touched.select(DAY), DAY, "left_semi")
+        )
+        typed = typed_reports(stored.drop(DAY, MONTH))
         daily = sum_counts(typed, ["country_region", "observation_date"]).withColumn(
             DAY, F.col("observation_date")
         )
         write_table(
-            daily.drop("observation_date"),
+            daily.drop("observation_date").repartition(DAY),
             paths["daily"],
             partition_by=[DAY],
             mode="overwrite",
             dynamic_partitions=True,
         )
+        touched.unpersist()
     finally:
         batch.unpersist()
 
