@@ -18,6 +18,7 @@ REPORTS = {
     "counter_decreases": (daily.counter_decreases, daily.COUNTER_DECREASES_SQL),
     "weekly_all_entities": (weekly.weekly_all_entities, weekly.WEEKLY_ALL_ENTITIES_SQL),
     "weekly_death_rates": (weekly.weekly_death_rates, weekly.WEEKLY_DEATH_RATES_SQL),
+    "weekly_all_entities_sql": (weekly.weekly_all_entities_sql, weekly.WEEKLY_ALL_ENTITIES_SQL),
     "weekly_report": (weekly.weekly_report, weekly.WEEKLY_REPORT_SQL),
     "weekly_exact_offset": (weekly.weekly_exact_offset, weekly.WEEKLY_EXACT_OFFSET_SQL),
     "weekly_exact_offset_join": (
