@@ -20,9 +20,8 @@ COUNT_DECIMAL = "decimal(38,18)"
 # Day columns of the wide feeds are named d_yyyy_MM_dd.
 DAY_COLUMN_PATTERN = re.compile(r"^d_(\d{4})_(\d{2})_(\d{2})$")
 
-_UPDATE_SHORT = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{1,2})$"
-_UPDATE_ISO_T = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})$"
-_UPDATE_ISO_SPACE = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+_UPDATE_SHORT = r"^\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{1,2}$"
+_UPDATE_ISO = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}:\d{1,2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,20 +49,8 @@ def report_date(c: Column | str) -> Column:
     read as 20yy.  Impossible dates (02/30/2020) and other text give NULL.
     """
     c = _col(c)
-    return F.coalesce(F.try_to_date(c, "M/d/yyyy"), F.try_to_date(c, "M/d/yy"))
-
-
-def _regex_timestamp(c: Column, pattern: str, year_offset: int, with_seconds: bool) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).cast("int")
-
-    seconds = part(6) if with_seconds else F.lit(0)
-    return F.when(
-        c.rlike(pattern),
-        F.try_make_timestamp_ntz(part(1) + year_offset, part(2), part(3), part(4), part(5), seconds)
-        if year_offset == 0
-        else F.try_make_timestamp_ntz(part(3) + year_offset, part(1), part(2), part(4), part(5), seconds),
-    )
+    two_digit_year = F.substring(c, -3, 1) == F.lit("/")
+    return F.when(two_digit_year, F.try_to_date(c, "M/d/yy")).otherwise(F.try_to_date(c, "M/d/yyyy"))
 
 
 def update_time(c: Column | str) -> Column:
@@ -73,13 +60,21 @@ def update_time(c: Column | str) -> Column:
     yyyy-MM-dd HH:mm:ss, padding optional.  Impossible dates or times and
     other text give NULL.  No time zone is applied, so the order of two
     publication times never depends on the session's zone.
+
+    A cheap character test picks the one form a value can have, its shape
+    is checked once, and the text is rewritten to ISO form for Spark's own
+    timestamp cast; no value is tried against several formats.
     """
     c = _col(c)
-    return F.coalesce(
-        _regex_timestamp(c, _UPDATE_SHORT, 2000, with_seconds=False),
-        _regex_timestamp(c, _UPDATE_ISO_T, 0, with_seconds=True),
-        _regex_timestamp(c, _UPDATE_ISO_SPACE, 0, with_seconds=True),
+    parts = F.split(c, "[/ :]")
+    short_as_iso = F.concat_ws(
+        "",
+        F.lit("20"), parts.getItem(2), F.lit("-"), parts.getItem(0), F.lit("-"), parts.getItem(1),
+        F.lit(" "), parts.getItem(3), F.lit(":"), parts.getItem(4), F.lit(":00"),
     )
+    return F.when(
+        c.contains("/") & c.rlike(_UPDATE_SHORT), short_as_iso.try_cast("timestamp_ntz")
+    ).when(c.contains("-") & c.rlike(_UPDATE_ISO), F.translate(c, "T", " ").try_cast("timestamp_ntz"))
 
 
 def latitude(c: Column | str) -> Column:
