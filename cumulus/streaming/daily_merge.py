@@ -3,9 +3,10 @@
 State lives in a folder on shared storage:
 
 - ``reports``: every distinct report seen so far (raw text, serial number
-  dropped) with its parsed observation day, partitioned by month.
-- ``daily``: the daily table, partitioned by observation day, one file per
-  day (a day holds one row per country).
+  dropped) with its parsed observation day, partitioned by month and
+  sorted by day within each file, so that a filter on the day skips other
+  days' row groups through Parquet statistics.
+- ``daily``: the daily table, partitioned by month.
 - ``bad_dates``: serial numbers of reports whose date does not parse.
 - ``weekly``: weekly increments derived from ``daily`` (when requested).
 
@@ -15,11 +16,13 @@ Each batch is merged in steps that can all be repeated safely:
    number is already there.
 2. The batch's distinct valid reports that ``reports`` does not hold yet
    are appended to it, so a report re-sent in a later batch counts once.
-3. For every day the batch touches, the daily rows are recomputed from
-   ``reports`` and those day partitions of ``daily`` are replaced; other
-   days are left alone.  A late report therefore replaces its country-day
-   instead of adding to it.
+3. The daily rows of every day the batch touches are recomputed from
+   ``reports``; the untouched days of the same months are kept from the
+   current daily table, and those month partitions are replaced.  A late
+   report therefore replaces its country-day instead of adding to it.
 
+Every read is limited to the months and days the batch touches: the work
+of a batch grows with the days it touches, not with the history stored.
 Replaying a batch after a failure adds nothing in steps 1-2 and rewrites
 the same rows in step 3.  Structured Streaming's checkpoint records which
 input files were processed, so a restarted run neither skips nor repeats
@@ -39,7 +42,7 @@ from cumulus.functions.parsing import report_date
 from cumulus.operators.cleaning import bad_date_reports, sum_counts, typed_reports
 from cumulus.operators.increments import weekly_increments
 from cumulus.sources.feeds import REPORT_COLUMNS
-from cumulus.sources.tables import read_table, table_exists, write_table
+from cumulus.sources.tables import checkpointed, read_table, table_exists, write_table
 
 DAY = "_day"
 MONTH = "_month"
@@ -74,42 +77,53 @@ def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> None
             .withColumn(MONTH, F.date_format(DAY, "yyyy-MM"))
             .distinct()
         )
-        touched = candidates.select(MONTH, DAY).distinct().persist()
+        # The days a batch touches are values of a fixed calendar (at most one
+        # per day of the covered range), so the list is small; filtering on it
+        # prunes month partitions and, through file statistics, other days.
+        days = [r[DAY] for r in candidates.select(DAY).distinct().collect()]
+        if not days:
+            return
+        months = sorted({d.strftime("%Y-%m") for d in days})
+        touched = F.col(MONTH).isin(months) & F.col(DAY).isin(days)
+
         fresh = candidates
         if table_exists(spark, paths["reports"]):
-            seen = read_table(spark, paths["reports"]).join(
-                touched.select(MONTH).distinct(), MONTH, "left_semi"
-            )
+            seen = read_table(spark, paths["reports"]).where(touched)
             fresh = _anti_join_all(candidates, seen, REPORT_COLUMNS + [DAY, MONTH])
-        write_table(fresh, paths["reports"], partition_by=[MONTH], mode="append")
-
-        if not table_exists(spark, paths["reports"]):
-            return
-        stored = (
-            read_table(spark, paths["reports"])
-            .join(touched.select(MONTH).distinct(), MONTH, "left_semi")
-            .join(touched.select(DAY), DAY, "left_semi")
-        )
-        typed = typed_reports(stored.drop(DAY, MONTH))
-        daily = sum_counts(typed, ["country_region", "observation_date"]).withColumn(
-            DAY, F.col("observation_date")
+        write_table(
+            fresh.repartition(MONTH).sortWithinPartitions(DAY),
+            paths["reports"],
+            partition_by=[MONTH],
+            mode="append",
         )
+
+        stored = read_table(spark, paths["reports"]).where(touched)
+        recomputed = sum_counts(typed_reports(stored.drop(DAY, MONTH)), ["country_region", "observation_date"])
+        merged = recomputed
+        if table_exists(spark, paths["daily"]):
+            kept = (
+                read_table(spark, paths["daily"])
+                .where(F.col(MONTH).isin(months) & ~F.col("observation_date").isin(days))
+                .select(*DAILY_COLUMNS)
+            )
+            merged = recomputed.unionByName(kept)
+        # The merged months are materialised before their partitions are
+        # replaced, since they are partly read from those partitions.
+        merged = checkpointed(merged.withColumn(MONTH, F.date_format("observation_date", "yyyy-MM")))
         write_table(
-            daily.drop("observation_date").repartition(DAY),
+            merged.repartition(MONTH),
             paths["daily"],
-            partition_by=[DAY],
+            partition_by=[MONTH],
             mode="overwrite",
             dynamic_partitions=True,
         )
-        touched.unpersist()
     finally:
         batch.unpersist()
 
 
 def read_daily(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained daily table, in its usual column order."""
-    daily = read_table(spark, state_paths(state_dir)["daily"])
-    return daily.withColumnRenamed(DAY, "observation_date").select(*DAILY_COLUMNS)
+    return read_table(spark, state_paths(state_dir)["daily"], DAILY_COLUMNS)
 
 
 def refresh_weekly(spark: SparkSession, state_dir: str) -> None:
