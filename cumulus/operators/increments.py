@@ -62,6 +62,7 @@ def diff_exact_offset(
     measures: Mapping[str, str],
     days: int = 7,
     method: str = "window",
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Each measure minus its value on the key's row exactly ``days`` earlier.
 
@@ -69,7 +70,9 @@ def diff_exact_offset(
     exactly ``days`` days, in the same partitioning as any other per-key
     window and without a join.  ``method="join"`` is the equivalent left
     self-join on (keys, date shifted by ``days``); Spark chooses its join
-    strategy by the measured size of the earlier side.
+    strategy by the measured size of the earlier side.  ``method="broadcast"``
+    counts the earlier side first and broadcasts it only when it has at most
+    ``max_broadcast_rows`` rows, falling back to the plain join beyond that.
     """
     if method == "window":
         w = (
@@ -85,7 +88,7 @@ def diff_exact_offset(
                 for out, src in measures.items()
             ],
         )
-    if method == "join":
+    if method in ("join", "broadcast"):
         prev = df.select(
             *[F.col(k).alias(f"_prev_{k}") for k in keys],
             F.date_add(F.col(date_col), days).alias("_prev_date"),
@@ -94,6 +97,8 @@ def diff_exact_offset(
         cond = [F.col(k).eqNullSafe(F.col(f"_prev_{k}")) for k in keys] + [
             F.col(date_col) == F.col("_prev_date")
         ]
+        if method == "broadcast" and prev.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+            prev = F.broadcast(prev)
         joined = df.join(prev, on=cond, how="left")
         return joined.select(
             *keys,
@@ -103,7 +108,7 @@ def diff_exact_offset(
                 for out, src in measures.items()
             ],
         )
-    raise ValueError(f"unknown method {method!r}; use 'window' or 'join'")
+    raise ValueError(f"unknown method {method!r}; use 'window', 'join' or 'broadcast'")
 
 
 def weekly_increments(

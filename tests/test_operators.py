@@ -108,3 +108,20 @@ def test_load_delimited_table_round_trip(spark, scratch):
     out = load_delimited_table(spark, os.path.join(run, "input"), "delimited_test", os.path.join(run, "table"))
     assert sorted(tuple(r) for r in out.collect()) == rows
     assert not spark.catalog.tableExists("delimited_test")
+
+
+def test_csv_readers_round_trip(spark, scratch, data_dir):
+    from cumulus.sources.feeds import feed, read_csv_inferred, read_csv_quoted, read_csv_strings
+
+    wide = feed(spark, data_dir, "confirmed_global")
+    path = os.path.join(scratch, f"wide-{uuid.uuid4().hex[:8]}")
+    wide.write.options(header=True, quote='"', escape='"', nullValue=None).csv(path)
+    quoted = read_csv_quoted(spark, path)
+    assert quoted.columns == wide.columns
+    key = ["province_state", "country_region", "lat", "long"]
+    assert quoted.select(*key).exceptAll(wide.select(*key)).count() == 0
+    assert any("," in r[0] for r in quoted.select("country_region").distinct().collect())
+    strings = read_csv_strings(spark, path)
+    assert {t for _, t in strings.dtypes} == {"string"}
+    inferred = read_csv_inferred(spark, path)
+    assert dict(inferred.dtypes)["d_2020_01_22"] in ("int", "bigint", "double")
