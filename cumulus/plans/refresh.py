@@ -1,6 +1,7 @@
 """Rebuild the daily table and then every report table, resuming after a stop.
 
-Each step writes one result table.  After a step commits, a row naming it
+Each step writes one result table (reports that store a table themselves
+write it into the run's folder under the step's name).  After a step commits, a row naming it
 is appended to a progress log kept beside the tables; a rerun with the same
 run name skips the steps already logged, so a refresh interrupted halfway
 continues where it stopped instead of starting over.
@@ -8,6 +9,7 @@ continues where it stopped instead of starting over.
 
 from __future__ import annotations
 
+import inspect
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -20,22 +22,42 @@ from cumulus.sources.tables import output_root, read_table, table_exists, write_
 
 Step = tuple[str, Callable[[SparkSession, str], DataFrame]]
 
-# The daily table first, then the reports in the order they are refreshed.
+# The daily table is built first; then every report table, in this order.
 REFRESH_STEPS: tuple[Step, ...] = (
     ("rejected_reports", quality.rejected_reports),
+    ("duplicate_reports", quality.duplicate_reports),
+    ("report_quality_summary", quality.report_quality_summary),
+    ("province_daily_table", daily.province_daily_rollup),
+    ("daily_table_latest", daily.daily_rollup_latest),
+    ("country_list", daily.country_list),
+    ("first_case_from_reports", daily.first_case_from_reports),
     ("daily_increments", daily.daily_increments),
+    ("counter_decreases", daily.counter_decreases),
     ("weekly_death_rates", weekly.weekly_death_rates),
     ("weekly_exact_offset", weekly.weekly_exact_offset),
     ("chart_series", weekly.chart_series),
-    ("counter_decreases", daily.counter_decreases),
+    ("province_weekly_increments", weekly.province_weekly_increments),
+    ("location_weekly_increments", weekly.location_weekly_increments),
+    ("country_totals", mortality.country_totals),
     ("first_case_dates", mortality.first_case_dates),
+    ("first_death_dates", mortality.first_death_dates),
+    ("series_first_nonzero_date", mortality.series_first_nonzero_date),
     ("mortality_ranking", mortality.mortality_ranking),
     ("case_ranking_by_increments", mortality.case_ranking_by_increments),
     ("seasonal_totals", seasons.seasonal_totals),
     ("seasonal_top_k", seasons.seasonal_top_k),
+    ("seasonal_top_k_deaths", seasons.seasonal_top_k_deaths),
+    ("location_season_totals", seasons.location_season_totals),
+    ("numbered_rows", seasons.numbered_rows),
+    ("location_bands", latitude.location_bands),
+    ("band_death_rate", latitude.band_death_rate),
     ("band_summary", latitude.band_summary),
+    ("global_series_long", feeds.global_series_long),
+    ("us_series_long", feeds.us_series_long),
     ("global_country_daily", feeds.global_country_daily),
+    ("us_province_daily", feeds.us_province_daily),
     ("feed_reconciliation", feeds.feed_reconciliation),
+    ("detail_reconciliation", feeds.detail_reconciliation),
 )
 
 
@@ -65,6 +87,9 @@ def refresh_reports(
         if build is None:
             daily.daily_rollup(spark, data_dir, output_dir=root)
             path = posixpath.join(root, daily.DAILY_TABLE)
+        elif "output_dir" in inspect.signature(build).parameters:
+            # Reports that store their own table write it straight into this run.
+            build(spark, data_dir, output_dir=root)
         else:
             write_table(build(spark, data_dir), path)
         rows = read_table(spark, path).count()

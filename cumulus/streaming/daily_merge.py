@@ -7,6 +7,10 @@ State lives in a folder on shared storage:
   sorted by day within each file, so that a filter on the day skips other
   days' row groups through Parquet statistics.
 - ``daily``: the daily table, partitioned by month.
+
+Writes go through Spark's ``rebalance`` hint on the month, so adaptive
+execution merges small outputs into few files and splits a month that
+holds most of a batch across several tasks.
 - ``bad_dates``: serial numbers of reports whose date does not parse.
 - ``weekly``: weekly increments derived from ``daily`` (when requested).
 
@@ -91,7 +95,7 @@ def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> None
             seen = read_table(spark, paths["reports"]).where(touched)
             fresh = _anti_join_all(candidates, seen, REPORT_COLUMNS + [DAY, MONTH])
         write_table(
-            fresh.repartition(MONTH).sortWithinPartitions(DAY),
+            fresh.hint("rebalance", MONTH).sortWithinPartitions(MONTH, DAY),
             paths["reports"],
             partition_by=[MONTH],
             mode="append",
@@ -111,7 +115,7 @@ def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> None
         # replaced, since they are partly read from those partitions.
         merged = checkpointed(merged.withColumn(MONTH, F.date_format("observation_date", "yyyy-MM")))
         write_table(
-            merged.repartition(MONTH),
+            merged.hint("rebalance", MONTH),
             paths["daily"],
             partition_by=[MONTH],
             mode="overwrite",
