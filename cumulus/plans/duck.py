@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments for the reference SQL of the reports.
+"""DuckDB SQL fragments for the checking SQL of the reports.
 
 Each report module keeps, beside its Spark code, a DuckDB query stating what
 the report returns over the same tables registered as views.  The tests run

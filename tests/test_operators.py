@@ -101,6 +101,7 @@ def test_band_totals_fan_out(spark):
 
 def test_load_delimited_table_round_trip(spark, scratch):
     run = os.path.join(scratch, f"delimited-{uuid.uuid4().hex[:8]}")
+    # Made-up names for the test, with a comma, quotes and an apostrophe.
     rows = [(1, "Isle, North"), (2, 'Quote "q"'), (3, "Val d'Or")]
     spark.createDataFrame(rows, "id int, name string").write.options(header=False, quote='"', escape='"').csv(
         os.path.join(run, "input")

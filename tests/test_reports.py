@@ -1,4 +1,4 @@
-"""Every report against its DuckDB reference SQL, on the small and the odd tables."""
+"""Every report against its DuckDB checking SQL, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ REPORTS = {
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_report_matches_reference_sql(spark, data_dir, name):
+def test_report_matches_its_sql(spark, data_dir, name):
     build, sql = REPORTS[name]
     assert_same_rows(build(spark, data_dir), data_dir, sql)
 
