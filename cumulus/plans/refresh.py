@@ -1,10 +1,11 @@
 """Rebuild the daily table and then every report table, resuming after a stop.
 
-Each step writes one result table (reports that store a table themselves
-write it into the run's folder under the step's name).  After a step commits, a row naming it
-is appended to a progress log kept beside the tables; a rerun with the same
-run name skips the steps already logged, so a refresh interrupted halfway
-continues where it stopped instead of starting over.
+Each step writes one result table; reports that store a table themselves
+write it into the run's folder under the step's name.  After a step
+commits, a row naming it is appended to a progress log kept beside the
+tables; a rerun with the same run name skips the steps already logged, so a
+refresh interrupted halfway continues where it stopped instead of starting
+over.
 """
 
 from __future__ import annotations
@@ -17,47 +18,56 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.operators.increments import counter_decreases, daily_increments
 from cumulus.plans import daily, feeds, latitude, mortality, quality, seasons, weekly
 from cumulus.sources.tables import output_root, read_table, table_exists, write_table
 
-Step = tuple[str, Callable[[SparkSession, str], DataFrame]]
+Step = tuple[str, Callable[..., DataFrame], str]
 
-# The daily table is built first; then every report table, in this order.
+# Inputs a step can read: the feed folder, or a table built earlier in the run.
+FROM_FEEDS = "feeds"
+FROM_DAILY = "daily_table"
+FROM_PROVINCE_DAILY = "province_daily_table"
+
+# After the daily table, every report table in this order.  Reports derived
+# from the daily tables read the ones this run stored, so the raw reports are
+# de-duplicated once per table rather than once per report.
 REFRESH_STEPS: tuple[Step, ...] = (
-    ("rejected_reports", quality.rejected_reports),
-    ("duplicate_reports", quality.duplicate_reports),
-    ("report_quality_summary", quality.report_quality_summary),
-    ("province_daily_table", daily.province_daily_rollup),
-    ("daily_table_latest", daily.daily_rollup_latest),
-    ("country_list", daily.country_list),
-    ("first_case_from_reports", daily.first_case_from_reports),
-    ("daily_increments", daily.daily_increments),
-    ("counter_decreases", daily.counter_decreases),
-    ("weekly_death_rates", weekly.weekly_death_rates),
-    ("weekly_exact_offset", weekly.weekly_exact_offset),
-    ("chart_series", weekly.chart_series),
-    ("province_weekly_increments", weekly.province_weekly_increments),
-    ("location_weekly_increments", weekly.location_weekly_increments),
-    ("country_totals", mortality.country_totals),
-    ("first_case_dates", mortality.first_case_dates),
-    ("first_death_dates", mortality.first_death_dates),
-    ("series_first_nonzero_date", mortality.series_first_nonzero_date),
-    ("mortality_ranking", mortality.mortality_ranking),
-    ("case_ranking_by_increments", mortality.case_ranking_by_increments),
-    ("seasonal_totals", seasons.seasonal_totals),
-    ("seasonal_top_k", seasons.seasonal_top_k),
-    ("seasonal_top_k_deaths", seasons.seasonal_top_k_deaths),
-    ("location_season_totals", seasons.location_season_totals),
-    ("numbered_rows", seasons.numbered_rows),
-    ("location_bands", latitude.location_bands),
-    ("band_death_rate", latitude.band_death_rate),
-    ("band_summary", latitude.band_summary),
-    ("global_series_long", feeds.global_series_long),
-    ("us_series_long", feeds.us_series_long),
-    ("global_country_daily", feeds.global_country_daily),
-    ("us_province_daily", feeds.us_province_daily),
-    ("feed_reconciliation", feeds.feed_reconciliation),
-    ("detail_reconciliation", feeds.detail_reconciliation),
+    ("daily_table", daily.daily_rollup, FROM_FEEDS),
+    ("province_daily_table", daily.province_daily_rollup, FROM_FEEDS),
+    ("daily_table_latest", daily.daily_rollup_latest, FROM_FEEDS),
+    ("rejected_reports", quality.rejected_reports, FROM_FEEDS),
+    ("duplicate_reports", quality.duplicate_reports, FROM_FEEDS),
+    ("report_quality_summary", quality.report_quality_summary, FROM_FEEDS),
+    ("country_list", daily.countries, FROM_DAILY),
+    ("first_case_from_reports", daily.first_cases, FROM_DAILY),
+    ("daily_increments", daily_increments, FROM_DAILY),
+    ("counter_decreases", counter_decreases, FROM_DAILY),
+    ("weekly_death_rates", weekly.weekly_rates, FROM_DAILY),
+    ("weekly_exact_offset", weekly.exact_offset_weeks, FROM_DAILY),
+    ("chart_series", weekly.daily_chart_points, FROM_DAILY),
+    ("province_weekly_increments", weekly.province_weeks, FROM_PROVINCE_DAILY),
+    ("location_weekly_increments", weekly.location_weekly_increments, FROM_FEEDS),
+    ("country_totals", mortality.country_totals, FROM_FEEDS),
+    ("first_case_dates", mortality.first_case_dates, FROM_FEEDS),
+    ("first_death_dates", mortality.first_death_dates, FROM_FEEDS),
+    ("series_first_nonzero_date", mortality.series_first_nonzero_date, FROM_FEEDS),
+    ("mortality_ranking", mortality.mortality_ranking, FROM_FEEDS),
+    ("case_ranking_by_increments", mortality.increment_ranking, FROM_DAILY),
+    ("seasonal_totals", seasons.seasonal_totals, FROM_FEEDS),
+    ("seasonal_top_k", seasons.seasonal_top_k, FROM_FEEDS),
+    ("seasonal_top_k_deaths", seasons.seasonal_top_k_deaths, FROM_FEEDS),
+    ("location_season_totals", seasons.location_season_totals, FROM_FEEDS),
+    ("numbered_rows", seasons.numbered_rows, FROM_FEEDS),
+    ("location_bands", latitude.location_bands, FROM_FEEDS),
+    ("band_death_rate", latitude.band_death_rate, FROM_FEEDS),
+    ("band_summary", latitude.band_summary, FROM_FEEDS),
+    ("global_series_long", feeds.global_series_long, FROM_FEEDS),
+    ("us_series_long", feeds.us_series_long, FROM_FEEDS),
+    ("global_country_daily", feeds.global_country_daily, FROM_FEEDS),
+    ("us_province_daily", feeds.us_province_daily, FROM_FEEDS),
+    ("feed_reconciliation", feeds.feed_reconciliation, FROM_FEEDS),
+    ("detail_reconciliation", feeds.detail_reconciliation, FROM_FEEDS),
 )
 
 
@@ -79,19 +89,17 @@ def refresh_reports(
     if table_exists(spark, log_path):
         done = {r["step"] for r in _logged_steps(spark, log_path, run).select("step").collect()}
 
-    all_steps: list[Step] = [("daily_table", None)] + list(steps)
-    for name, build in all_steps:
+    for name, build, source in steps:
         if name in done:
             continue
         path = posixpath.join(root, name)
-        if build is None:
-            daily.daily_rollup(spark, data_dir, output_dir=root)
-            path = posixpath.join(root, daily.DAILY_TABLE)
-        elif "output_dir" in inspect.signature(build).parameters:
+        if source == FROM_FEEDS and "output_dir" in inspect.signature(build).parameters:
             # Reports that store their own table write it straight into this run.
             build(spark, data_dir, output_dir=root)
-        else:
+        elif source == FROM_FEEDS:
             write_table(build(spark, data_dir), path)
+        else:
+            write_table(build(read_table(spark, posixpath.join(root, source))), path)
         rows = read_table(spark, path).count()
         entry = spark.createDataFrame([(run, name, path, rows)], "run string, step string, path string, rows long")
         write_table(entry, log_path, mode="append")

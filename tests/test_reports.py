@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from compare import assert_same_rows
 
@@ -111,3 +113,18 @@ def test_location_season_totals_sum_to_seasonal_totals(spark, data_dir):
     names = [c for c in per_location.columns if c.endswith("_total_confirmed")]
     summed = per_location.groupBy("country_region").agg(*[F.sum(n).alias(n) for n in names])
     assert summed.exceptAll(seasons.seasonal_totals(spark, data_dir)).count() == 0
+
+
+def test_refresh_resumes_and_matches_reports(spark, data_dir):
+    from cumulus.plans import refresh
+    from cumulus.sources.tables import read_table
+
+    run = f"resume_check_{os.path.basename(data_dir).replace('.', '_')}"
+    few = refresh.REFRESH_STEPS[:1] + tuple(s for s in refresh.REFRESH_STEPS if s[0] == "weekly_death_rates")
+    log = refresh.refresh_reports(spark, data_dir, run=run, steps=few[:1])
+    assert {r["step"] for r in log.collect()} == {"daily_table"}
+    log = refresh.refresh_reports(spark, data_dir, run=run, steps=few)
+    rows = {r["step"]: r for r in log.collect()}
+    assert set(rows) == {"daily_table", "weekly_death_rates"}
+    stored = read_table(spark, rows["weekly_death_rates"]["path"])
+    assert_same_rows(stored, data_dir, weekly.WEEKLY_DEATH_RATES_SQL)
