@@ -39,7 +39,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     target = configured or posixpath.join(output_root(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
