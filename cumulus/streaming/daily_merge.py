@@ -64,8 +64,11 @@ def _anti_join_all(new: DataFrame, seen: DataFrame, columns: list[str]) -> DataF
     return new.join(seen, on=cond, how="left_anti")
 
 
-def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> None:
-    """Merge one batch of raw reports (with ``sno``) into the daily table under ``state_dir``."""
+def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
+    """Merge one batch of raw reports (with ``sno``) into the daily table under ``state_dir``.
+
+    Returns the observation days the batch touched.
+    """
     paths = state_paths(state_dir)
     batch = batch.persist()
     try:
@@ -86,7 +89,7 @@ def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> None
         # prunes month partitions and, through file statistics, other days.
         days = [r[DAY] for r in candidates.select(DAY).distinct().collect()]
         if not days:
-            return
+            return []
         months = sorted({d.strftime("%Y-%m") for d in days})
         touched = F.col(MONTH).isin(months) & F.col(DAY).isin(days)
 
@@ -121,6 +124,7 @@ def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> None
             mode="overwrite",
             dynamic_partitions=True,
         )
+        return days
     finally:
         batch.unpersist()
 
@@ -166,8 +170,10 @@ def start_report_stream(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_reports(spark, batch, state_dir)
-        if with_weekly:
+        days = merge_reports(spark, batch, state_dir)
+        # Weekly rows only change when a Saturday's daily row changes.
+        saturday_touched = any(d.isoweekday() == 6 for d in days)
+        if with_weekly and (saturday_touched or not table_exists(spark, state_paths(state_dir)["weekly"])):
             refresh_weekly(spark, state_dir)
 
     source = (
