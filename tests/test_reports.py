@@ -23,10 +23,8 @@ REPORTS = {
     "weekly_all_entities_sql": (weekly.weekly_all_entities_sql, weekly.WEEKLY_ALL_ENTITIES_SQL),
     "weekly_report": (weekly.weekly_report, weekly.WEEKLY_REPORT_SQL),
     "weekly_exact_offset": (weekly.weekly_exact_offset, weekly.WEEKLY_EXACT_OFFSET_SQL),
-    "weekly_exact_offset_join": (
-        lambda s, d: weekly.weekly_exact_offset(s, d, method="join"),
-        weekly.WEEKLY_EXACT_OFFSET_SQL,
-    ),
+    "weekly_delta_self_join": (weekly.weekly_delta_self_join, weekly.WEEKLY_EXACT_OFFSET_SQL),
+    "weekly_delta_broadcast": (weekly.weekly_delta_broadcast, weekly.WEEKLY_EXACT_OFFSET_SQL),
     "chart_series": (weekly.chart_series, weekly.CHART_SERIES_SQL),
     "province_weekly_increments": (weekly.province_weekly_increments, weekly.PROVINCE_WEEKLY_INCREMENTS_SQL),
     "location_weekly_increments": (weekly.location_weekly_increments, weekly.LOCATION_WEEKLY_INCREMENTS_SQL),
