@@ -8,6 +8,7 @@ from cumulus.streaming.daily_merge import (
     run_until_caught_up,
     start_report_stream,
     state_paths,
+    update_weekly,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "run_until_caught_up",
     "start_report_stream",
     "state_paths",
+    "update_weekly",
 ]

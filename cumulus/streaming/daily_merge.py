@@ -12,7 +12,9 @@ Writes go through Spark's ``rebalance`` hint on the month, so adaptive
 execution merges small outputs into few files and splits a month that
 holds most of a batch across several tasks.
 - ``bad_dates``: serial numbers of reports whose date does not parse.
-- ``weekly``: weekly increments derived from ``daily`` (when requested).
+- ``saturdays``: the daily rows of Saturdays, partitioned by a hash bucket
+  of the country (when weekly increments are kept).
+- ``weekly``: weekly increments, partitioned by the same country bucket.
 
 Each batch is merged in steps that can all be repeated safely:
 
@@ -50,13 +52,22 @@ from cumulus.sources.tables import checkpointed, read_table, table_exists, write
 
 DAY = "_day"
 MONTH = "_month"
+BUCKET = "_bucket"
 DAILY_COLUMNS = ["country_region", "observation_date", "confirmed", "deaths", "recovered"]
 WEEKLY_COLUMNS = ["country_region", "date", "new_cases", "new_deaths", "new_recovered"]
 
 
+COUNTRY_BUCKETS = 16
+
+
 def state_paths(state_dir: str) -> dict[str, str]:
     """Locations of the state tables under ``state_dir``."""
-    return {name: posixpath.join(state_dir, name) for name in ("reports", "daily", "bad_dates", "weekly")}
+    names = ("reports", "daily", "bad_dates", "saturdays", "weekly")
+    return {name: posixpath.join(state_dir, name) for name in names}
+
+
+def _country_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("country_region"), F.lit(COUNTRY_BUCKETS)).cast("int")
 
 
 def _anti_join_all(new: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
@@ -134,17 +145,75 @@ def read_daily(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_table(spark, state_paths(state_dir)["daily"], DAILY_COLUMNS)
 
 
+def _write_weekly_buckets(spark: SparkSession, saturdays: DataFrame, state_dir: str) -> None:
+    """Replace the weekly rows of the buckets present in ``saturdays`` (all their countries)."""
+    weekly = weekly_increments(saturdays.drop(BUCKET)).select(*WEEKLY_COLUMNS).withColumn(BUCKET, _country_bucket())
+    write_table(
+        weekly.hint("rebalance", BUCKET),
+        state_paths(state_dir)["weekly"],
+        partition_by=[BUCKET],
+        mode="overwrite",
+        dynamic_partitions=True,
+    )
+
+
 def refresh_weekly(spark: SparkSession, state_dir: str) -> None:
-    """Rebuild the weekly table from the maintained daily table.
+    """Rebuild the Saturday snapshots and the weekly table from the whole daily table.
 
-    The daily table holds one row per country and day of a fixed date
-    range, so this costs a pass over that compact table, not over the raw
-    reports; late reports revise every week they affect.
+    Used to start the weekly tables or to rebuild them; the stream itself
+    updates them per batch with :func:`update_weekly`.
     """
-    if not table_exists(spark, state_paths(state_dir)["daily"]):
+    paths = state_paths(state_dir)
+    if not table_exists(spark, paths["daily"]):
         return
-    weekly = weekly_increments(read_daily(spark, state_dir)).select(*WEEKLY_COLUMNS)
-    write_table(weekly, state_paths(state_dir)["weekly"], mode="overwrite")
+    saturdays = (
+        read_daily(spark, state_dir)
+        .where(F.dayofweek("observation_date") == 7)
+        .withColumn(BUCKET, _country_bucket())
+    )
+    saturdays = checkpointed(saturdays)
+    write_table(saturdays.hint("rebalance", BUCKET), paths["saturdays"], partition_by=[BUCKET], mode="overwrite")
+    _write_weekly_buckets(spark, saturdays, state_dir)
+
+
+def update_weekly(spark: SparkSession, state_dir: str, days: list) -> None:
+    """Bring the weekly table up to date after a batch that touched ``days``.
+
+    Weekly rows depend only on Saturday snapshots, so nothing happens unless
+    a Saturday was touched.  The touched Saturdays' daily rows replace their
+    snapshots in the country buckets they fall in, and the weekly rows of
+    those buckets are recomputed from the bucket's snapshots; the work
+    follows the countries a batch touches, not the whole history.
+    """
+    paths = state_paths(state_dir)
+    saturdays_touched = [d for d in days if d.isoweekday() == 6]
+    if not saturdays_touched:
+        return
+    if not table_exists(spark, paths["saturdays"]):
+        refresh_weekly(spark, state_dir)
+        return
+    months = sorted({d.strftime("%Y-%m") for d in saturdays_touched})
+    fresh = (
+        read_table(spark, paths["daily"])
+        .where(F.col(MONTH).isin(months) & F.col("observation_date").isin(saturdays_touched))
+        .select(*DAILY_COLUMNS)
+        .withColumn(BUCKET, _country_bucket())
+    )
+    buckets = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
+    if not buckets:
+        return
+    current = read_table(spark, paths["saturdays"]).where(F.col(BUCKET).isin(buckets))
+    kept = current.join(fresh.select("country_region", "observation_date"), ["country_region", "observation_date"], "left_anti")
+    # Materialised first: the bucket partitions being replaced are also read.
+    merged = checkpointed(kept.select(*DAILY_COLUMNS, BUCKET).unionByName(fresh))
+    write_table(
+        merged.hint("rebalance", BUCKET),
+        paths["saturdays"],
+        partition_by=[BUCKET],
+        mode="overwrite",
+        dynamic_partitions=True,
+    )
+    _write_weekly_buckets(spark, merged, state_dir)
 
 
 def read_weekly(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -171,10 +240,8 @@ def start_report_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         days = merge_reports(spark, batch, state_dir)
-        # Weekly rows only change when a Saturday's daily row changes.
-        saturday_touched = any(d.isoweekday() == 6 for d in days)
-        if with_weekly and (saturday_touched or not table_exists(spark, state_paths(state_dir)["weekly"])):
-            refresh_weekly(spark, state_dir)
+        if with_weekly:
+            update_weekly(spark, state_dir, days)
 
     source = (
         spark.readStream.schema(schema)

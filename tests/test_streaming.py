@@ -80,3 +80,21 @@ def test_stream_restart_resumes(spark, scratch):
     run_until_caught_up(spark, **kwargs)
     expected = daily_table(raw).select("country_region", "observation_date", "confirmed", "deaths", "recovered")
     assert _sorted(read_daily(spark, state)) == _sorted(expected)
+
+
+@pytest.mark.parametrize("splits", [[9], [2, 5, 7]])
+def test_weekly_updates_per_batch_equal_full_rebuild(spark, scratch, splits):
+    from cumulus.streaming import update_weekly
+
+    raw = spark.createDataFrame(ROWS, SCHEMA)
+    state = _state(scratch)
+    lo = 0
+    for hi in splits + [len(ROWS)]:
+        if hi > lo:
+            days = merge_reports(spark, raw.where((F.col("sno") > lo) & (F.col("sno") <= hi)), state)
+            update_weekly(spark, state, days)
+        lo = hi
+    expected = weekly_increments(daily_table(raw)).select(
+        "country_region", "date", "new_cases", "new_deaths", "new_recovered"
+    )
+    assert _sorted(read_weekly(spark, state)) == _sorted(expected)
