@@ -28,6 +28,7 @@ Step = tuple[str, Callable[..., DataFrame], str]
 FROM_FEEDS = "feeds"
 FROM_DAILY = "daily_table"
 FROM_PROVINCE_DAILY = "province_daily_table"
+FROM_DAILY_AND_FEEDS = "daily_table+feeds"
 
 # After the daily table, every report table in this order.  Reports derived
 # from the daily tables read the ones this run stored, so the raw reports are
@@ -66,7 +67,7 @@ REFRESH_STEPS: tuple[Step, ...] = (
     ("us_series_long", feeds.us_series_long, FROM_FEEDS),
     ("global_country_daily", feeds.global_country_daily, FROM_FEEDS),
     ("us_province_daily", feeds.us_province_daily, FROM_FEEDS),
-    ("feed_reconciliation", feeds.feed_reconciliation, FROM_FEEDS),
+    ("feed_reconciliation", feeds.reconcile_daily_with_feed, FROM_DAILY_AND_FEEDS),
     ("detail_reconciliation", feeds.detail_reconciliation, FROM_FEEDS),
 )
 
@@ -98,6 +99,9 @@ def refresh_reports(
             build(spark, data_dir, output_dir=root)
         elif source == FROM_FEEDS:
             write_table(build(spark, data_dir), path)
+        elif source == FROM_DAILY_AND_FEEDS:
+            stored = read_table(spark, posixpath.join(root, FROM_DAILY))
+            write_table(build(stored, spark, data_dir), path)
         else:
             write_table(build(read_table(spark, posixpath.join(root, source))), path)
         rows = read_table(spark, path).count()

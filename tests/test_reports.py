@@ -126,3 +126,13 @@ def test_refresh_resumes_and_matches_reports(spark, data_dir):
     assert set(rows) == {"daily_table", "weekly_death_rates"}
     stored = read_table(spark, rows["weekly_death_rates"]["path"])
     assert_same_rows(stored, data_dir, weekly.WEEKLY_DEATH_RATES_SQL)
+
+
+def test_refresh_reconciliation_from_stored_daily(spark, data_dir):
+    from cumulus.plans import refresh
+    from cumulus.sources.tables import read_table
+
+    run = f"reconcile_{os.path.basename(data_dir).replace('.', '_')}"
+    steps = tuple(s for s in refresh.REFRESH_STEPS if s[0] in ("daily_table", "feed_reconciliation"))
+    rows = {r["step"]: r for r in refresh.refresh_reports(spark, data_dir, run=run, steps=steps).collect()}
+    assert_same_rows(read_table(spark, rows["feed_reconciliation"]["path"]), data_dir, feeds.FEED_RECONCILIATION_SQL)
