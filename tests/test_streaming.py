@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pytest
@@ -98,3 +99,22 @@ def test_weekly_updates_per_batch_equal_full_rebuild(spark, scratch, splits):
         "country_region", "date", "new_cases", "new_deaths", "new_recovered"
     )
     assert _sorted(read_weekly(spark, state)) == _sorted(expected)
+
+
+def test_store_reads_prune_to_touched_months(spark, scratch):
+    import datetime as dt
+
+    from cumulus.sources.tables import read_table
+    from cumulus.streaming import state_paths
+
+    raw = spark.createDataFrame(ROWS, SCHEMA)
+    state = _state(scratch)
+    merge_reports(spark, raw, state)
+    days = [dt.date(2020, 2, 1)]
+    pruned = read_table(spark, state_paths(state)["reports"]).where(
+        F.col("_month").isin(["2020-02"]) & F.col("_day").isin(days)
+    )
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_month" in plan and "2020-02" in plan
+    assert re.search(r"PushedFilters: \[[^\]]*_day", plan)
+    assert pruned.count() == 2
