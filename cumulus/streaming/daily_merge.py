@@ -199,6 +199,7 @@ def update_weekly(spark: SparkSession, state_dir: str, days: list) -> None:
         .select(*DAILY_COLUMNS)
         .withColumn(BUCKET, _country_bucket())
     )
+    # At most COUNTRY_BUCKETS values: the bucket ids the touched countries fall in.
     buckets = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
     if not buckets:
         return
