@@ -24,7 +24,7 @@ from cumulus.sources.tables import output_root, read_table, table_exists, write_
 
 Step = tuple[str, Callable[..., DataFrame], str]
 
-# Inputs a step can read: the feed folder, or a table built earlier in the run.
+# Inputs a step can read: the feed folder, a table built earlier in the run, or both.
 FROM_FEEDS = "feeds"
 FROM_DAILY = "daily_table"
 FROM_PROVINCE_DAILY = "province_daily_table"
