@@ -118,3 +118,23 @@ def test_store_reads_prune_to_touched_months(spark, scratch):
     assert "PartitionFilters: [isnotnull(_month" in plan and "2020-02" in plan
     assert re.search(r"PushedFilters: \[[^\]]*_day", plan)
     assert pruned.count() == 2
+
+
+def test_odd_reports_in_batches_equal_daily_sql(spark, scratch):
+    from compare import assert_same_rows
+
+    from cumulus.plans.daily import DAILY_ROLLUP_SQL
+    from cumulus.plans.weekly import WEEKLY_ALL_ENTITIES_SQL
+    from cumulus.streaming import update_weekly
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw = daily_reports(spark, data_dir)
+    state = _state(scratch)
+    bounds = raw.agg(F.min("sno"), F.max("sno")).first()
+    lo, hi = bounds[0], bounds[1]
+    cuts = [lo - 1, lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3, hi]
+    for a, b in zip(cuts, cuts[1:]):
+        days = merge_reports(spark, raw.where((F.col("sno") > a) & (F.col("sno") <= b)), state)
+        update_weekly(spark, state, days)
+    assert_same_rows(read_daily(spark, state), data_dir, DAILY_ROLLUP_SQL)
+    assert_same_rows(read_weekly(spark, state), data_dir, WEEKLY_ALL_ENTITIES_SQL)
