@@ -73,31 +73,45 @@ def bad_date_reports(raw: DataFrame) -> DataFrame:
     )
 
 
+# Rank of a report without a parsed publication time: older than any parsed time.
+_UNPUBLISHED = -(2**62)
+
+
 def latest_reports(raw: DataFrame) -> DataFrame:
     """For each region and day, the most recently published report only.
 
     A region is (country_region, province_state) with NULL a province of its
     own.  Publication times that do not parse rank below every parsed time,
-    and ties go to the larger serial number.  ``max_by`` keeps this a
-    partially aggregated group-by rather than a sorted window.
+    and ties go to the larger serial number.  Two hash aggregations over
+    fixed-width values do the choice, both combined map-side: first the
+    largest serial number per (region, day, publication time), then the
+    latest publication time per (region, day).
     """
+    keys = [COUNTRY, PROVINCE, DATE]
     typed = raw.select(
         F.col(COUNTRY),
         F.col(PROVINCE),
         report_date(DATE).alias(DATE),
-        update_time("last_update").alias("_published"),
+        _published_key_of_text("last_update").alias("_published"),
         F.col("sno"),
         *[count_value(c).alias(c) for c in COUNT_COLUMNS],
     ).where(F.col(DATE).isNotNull())
-    recency = F.struct(
-        F.col("_published").isNotNull().alias("has_time"),
-        F.col("_published").alias("published"),
-        F.col("sno").alias("sno"),
+    per_time = typed.groupBy(*keys, "_published").agg(
+        *[F.max_by(c, "sno").alias(c) for c in COUNT_COLUMNS]
     )
-    picked = typed.groupBy(COUNTRY, PROVINCE, DATE).agg(
-        F.max_by(F.struct(*[F.col(c) for c in COUNT_COLUMNS]), recency).alias("_kept")
+    return per_time.groupBy(*keys).agg(*[F.max_by(c, "_published").alias(c) for c in COUNT_COLUMNS])
+
+
+def _published_key_of_text(c: str) -> F.Column:
+    """Wall-clock seconds of a publication time, as a long; minimal when it does not parse."""
+    parsed = update_time(c)
+    seconds = (
+        F.unix_date(F.to_date(parsed)).cast("long") * 86400
+        + F.hour(parsed) * 3600
+        + F.minute(parsed) * 60
+        + F.second(parsed)
     )
-    return picked.select(COUNTRY, PROVINCE, DATE, *[F.col(f"_kept.{c}").alias(c) for c in COUNT_COLUMNS])
+    return F.coalesce(seconds, F.lit(_UNPUBLISHED).cast("long"))
 
 
 def latest_daily_table(raw: DataFrame) -> DataFrame:
