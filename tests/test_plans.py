@@ -36,3 +36,19 @@ def test_weekly_report_filter_reaches_scan(spark, data_dir):
 def test_seasonal_top_k_limits_before_shuffle(spark, data_dir):
     plan = _plan(seasons.seasonal_top_k(spark, data_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_latest_reports_use_hash_aggregation(spark, data_dir):
+    from cumulus.operators.cleaning import latest_daily_table
+    from cumulus.sources.feeds import daily_reports
+
+    plan = _plan(latest_daily_table(daily_reports(spark, data_dir)))
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+    assert "partial_max_by" in plan
+
+
+def test_weekly_saturday_test_runs_before_the_first_shuffle(spark, data_dir):
+    lines = _plan(weekly.weekly_all_entities(spark, data_dir)).split("\n")
+    saturday_filter = max(i for i, line in enumerate(lines) if "Filter" in line and "dayofweek" in line)
+    lowest_exchange = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert saturday_filter > lowest_exchange
