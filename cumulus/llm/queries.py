@@ -5,11 +5,27 @@ Each function takes a session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import os
+import posixpath
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.llm.decontamination import find_benchmark_passages, positional_index
 from cumulus.llm.jaccard_join import jaccard_groups
+from cumulus.llm.language_id import identify, train
+from cumulus.llm.packing import pack_examples
+from cumulus.llm.secret_scan import find_secrets
 from cumulus.llm.substring_dedup import remove_repeated_passages
+from cumulus.llm.token_files import read_token_files, write_token_files
+from cumulus.sources.tables import ensure_checkpoint_dir, unique_name
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -21,3 +37,70 @@ def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents without the 13-word passages that earlier documents hold."""
     cut = remove_repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into training sequences of at most 2048 tokens."""
+    pieces = pack_examples(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_file("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "loss_tokens")
+
+
+def documents_held_out(key: str = "doc_id"):
+    """A quarter of the documents, by the checksum of their id."""
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(4)) == 2
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, from models that never saw the held-out quarter."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    found = identify(docs, train(docs.where(~documents_held_out())))
+    return found.select("doc_id", documents_held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "cross_entropy", "accepted")
+
+
+def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents written as token files and read back: where each begins, its length and a checksum of its ids."""
+    path = posixpath.join(ensure_checkpoint_dir(spark), unique_name("tokens"))
+    write_token_files(spark.read.parquet(f"{sf_dir}/documents.parquet"), path, tokenizer_file("word_bpe_49k.json"))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, ends = batch["ids"].values.to_numpy(), batch["ids"].offsets.to_pylist()
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            sizes = [b - a for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], pa.array(sizes, pa.int64()), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return read_token_files(spark, path).mapInArrow(digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credential findings of every document, with how many of them only one source holds."""
+    found = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+    def count(test: str):
+        return F.expr(f"CAST(size(filter(findings, x -> {test})) AS BIGINT)")
+
+    def spans(test: str):
+        return F.expr(f"array_join(transform(filter(findings, x -> {test}), x -> concat_ws(':', x.kind, x.start, x.end)), ',')")
+
+    return found.select(
+        "doc_id",
+        *(count(f"x.kind = '{kind}'").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(spans("x.kind <> 'owned'"), 256).alias("base_sha256"),
+        spans("true").alias("spans"),
+        count("x.live").alias("n_live"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents with the share of their words that stand in benchmark passages."""
+    index = positional_index(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    found = find_benchmark_passages(index, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("bigint").alias("n_near_items"),
+    )
