@@ -5,7 +5,7 @@ words. The models of all languages share one table per n-gram length: hashes
 in ascending order, and beside each hash one weight per language, so a single
 binary search serves every language. A text goes to the language with the
 lowest cross-entropy per character. It is rejected when it fits that language
-far worse than any text of the calibration sample did.
+no better than texts of the other languages do.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ ORDER = 4
 DISCOUNT = 0.75
 ALPHABET_SIZE = 256
 SAMPLE_CHARACTERS = 2_000_000
-SLACK = 2.0
-LONGEST_TRUSTED = 1000
 SHARPNESS = 40.0
 UNDETERMINED = "und"
 RESULT = "id bigint, language string, score double, cross_entropy double, accepted boolean"
@@ -144,22 +142,13 @@ class LanguageModels:
         length = sizes[bounds[1:]] - sizes[bounds[:-1]]
         return (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(length, 1)[:, None], length
 
-    def excess(self, entropy: np.ndarray, length: np.ndarray, language: np.ndarray) -> np.ndarray:
-        """Cross-entropy above the language's usual one, in units that suit texts of any length."""
-        return (entropy - self.usual[language]) * np.sqrt(np.minimum(length, LONGEST_TRUSTED))
-
     def calibrate(self, texts: list[str], labels: list[str]) -> None:
-        """Set what is usual, and reject only what exceeds the worst calibration text SLACK times over."""
+        """Learn how badly texts of other languages fit each language; without such texts nothing is rejected."""
         entropy, length = self.cross_entropies(texts)
         own = np.searchsorted(self.languages, labels)
-        self.usual = np.zeros(len(self.languages))
-        for pass_limits in (False, True):
-            for language in range(len(self.languages)):
-                of = np.flatnonzero((own == language) & (length > 0) & (entropy.argmin(axis=1) == language))
-                if len(of) and pass_limits:
-                    self.limits[language] = SLACK * max(self.excess(entropy[of, language], length[of], own[of]).max(), 1.0)
-                elif len(of):
-                    self.usual[language] = np.median(entropy[of, language])
+        for language in range(len(self.languages)):
+            foreign = entropy[(own != language) & (length > 0), language]
+            self.limits[language] = np.median(foreign) if len(foreign) else np.inf
 
 
 def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", sample_characters: int = SAMPLE_CHARACTERS) -> LanguageModels:
@@ -220,7 +209,7 @@ def identify(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id",
                     best = entropy.argmin(axis=1)
                     lowest = np.where(length > 0, entropy.min(axis=1), np.nan)
                     scores = np.where(length > 0, 1 / np.exp(SHARPNESS * (entropy.min(axis=1)[:, None] - entropy)).sum(axis=1), 0.0)
-                    accepted = (length > 0) & (own.excess(entropy.min(axis=1), length, best) <= own.limits[best])
+                    accepted = (length > 0) & (entropy.min(axis=1) <= own.limits[best])
                     names = [own.languages[k] if n else UNDETERMINED for k, n in zip(best, length, strict=True)]
                 yield pa.RecordBatch.from_arrays([chunk["id"], pa.array(names, pa.string()), pa.array(scores), pa.array(lowest, from_pandas=True), pa.array(accepted)], ["id", "language", "score", "cross_entropy", "accepted"])
 
