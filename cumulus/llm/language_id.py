@@ -187,6 +187,20 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
     return models
 
 
+def _judge(own: LanguageModels, texts: list[str | None]) -> dict[str, pa.Array]:
+    names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    lowest, accepted = np.full(len(texts), np.nan), np.zeros(len(texts), bool)
+    if own.languages:
+        entropy, length = own.cross_entropies(texts)
+        best = entropy.argmin(axis=1)
+        least = entropy.min(axis=1)
+        lowest = np.where(length > 0, least, np.nan)
+        scores = np.where(length > 0, 1 / np.exp(SHARPNESS * (least[:, None] - entropy)).sum(axis=1), 0.0)
+        accepted = (length > 0) & (least <= own.limits[best])
+        names = [own.languages[k] if n else UNDETERMINED for k, n in zip(best, length, strict=True)]
+    return {"language": pa.array(names, pa.string()), "score": pa.array(scores), "cross_entropy": pa.array(lowest, from_pandas=True), "accepted": pa.array(accepted)}
+
+
 def identify(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Language of each text.
 
@@ -199,20 +213,22 @@ def identify(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
         for batch in batches:
             for chunk in in_chunks(batch):
-                names, scores = [UNDETERMINED] * len(chunk), np.zeros(len(chunk))
-                lowest, accepted = np.full(len(chunk), np.nan), np.zeros(len(chunk), bool)
-                if own.languages:
-                    entropy, length = own.cross_entropies(chunk["text"].to_pylist())
-                    best = entropy.argmin(axis=1)
-                    lowest = np.where(length > 0, entropy.min(axis=1), np.nan)
-                    scores = np.where(length > 0, 1 / np.exp(SHARPNESS * (entropy.min(axis=1)[:, None] - entropy)).sum(axis=1), 0.0)
-                    accepted = (length > 0) & (entropy.min(axis=1) <= own.limits[best])
-                    names = [own.languages[k] if n else UNDETERMINED for k, n in zip(best, length, strict=True)]
-                yield pa.RecordBatch.from_arrays([chunk["id"], pa.array(names, pa.string()), pa.array(scores), pa.array(lowest, from_pandas=True), pa.array(accepted)], ["id", "language", "score", "cross_entropy", "accepted"])
+                yield pa.RecordBatch.from_pydict({"id": chunk["id"], **_judge(shared.value, chunk["text"].to_pylist())})
 
     key = F.coalesce(F.col(id_column).cast("bigint"), F.lit(LAST_ID))
     found = docs.select(key.alias("id"), F.col(text_column).alias("text")).mapInArrow(predict, RESULT)
     return found.withColumn("id", F.nullif("id", F.lit(LAST_ID))).withColumnRenamed("id", id_column)
+
+
+def keep_identified(docs: DataFrame, models: LanguageModels, text_column: str = "text") -> DataFrame:
+    """The documents whose language the models accept, unchanged and without a shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in in_chunks(batch, text_column):
+                yield chunk.filter(_judge(shared.value, chunk[text_column].to_pylist())["accepted"])
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from cumulus.llm.decontamination import find_benchmark_passages, positional_index
 from cumulus.llm.jaccard_join import jaccard_groups
 from cumulus.llm.language_id import identify, train
+from cumulus.llm.license_scan import find_licenses
 from cumulus.llm.packing import pack_examples
+from cumulus.llm.permutation_index import nearest_by_inner_product
 from cumulus.llm.secret_scan import find_secrets
 from cumulus.llm.substring_dedup import remove_repeated_passages
 from cumulus.llm.token_files import read_token_files, write_token_files
@@ -104,3 +106,15 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_items").cast("bigint").alias("n_near_items"),
     )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return nearest_by_inner_product(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License notices of every document, with their place and how much of the template they cover."""
+    found = find_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return found.select("doc_id", F.size("licenses").cast("bigint").alias("n_notices"), "licenses")
