@@ -77,6 +77,18 @@ def answer(posts: DataFrame, judge: Callable[[np.ndarray, np.ndarray | None], np
     return posts.groupBy("shard").applyInArrow(judged, ANSWERS)
 
 
+def answer_labels(posts: DataFrame, judge: Callable[[np.ndarray, np.ndarray], np.ndarray], nothing: int) -> DataFrame:
+    """Like answer, but the judge gives each entry a label to send back, or `nothing`."""
+
+    def judged(table: pa.Table) -> pa.Table:
+        prints, labels = unpack(table["prints"]), unpack(table["labels"], np.int64)
+        told = np.split(judge(np.concatenate(prints), np.concatenate(labels)), np.cumsum([len(x) for x in prints])[:-1])
+        found = [{"asked": block, "prints": own[x != nothing].tobytes(), "labels": x[x != nothing].tobytes()} for block, own, x in zip(table["block"].to_pylist(), prints, told, strict=True)]
+        return rows(found, ANSWERS_ARROW.append(pa.field("labels", pa.binary())))
+
+    return posts.groupBy("shard").applyInArrow(judged, f"{ANSWERS}, labels binary")
+
+
 def answers_of(table: pa.Table, kind: type = np.uint64) -> np.ndarray:
     """All answers that one block got, sorted."""
     return np.sort(np.concatenate([np.zeros(0, kind), *unpack(table["prints"], kind)]))

@@ -7,36 +7,35 @@ which belong to common phrases, by binary search.
 
 Three steps keep the work in proportion to the corpus:
 
-1. A document can have a partner only if most of its shingles occur elsewhere.
-   Counting that over the lower half of the fingerprint range, which leaves
-   out no possible partner, sets aside nearly all documents.
-2. Equal sets are one class. Classes are searched inside each partition, and
-   only the head of each group found travels on. A group of any size thus ends
-   as a star of links, never as all its pairs.
+1. A document can have a partner only if enough of its shingles occur in other
+   documents. Counting that sets aside nearly all documents.
+2. The rest are searched inside their block, and only the head of each group
+   found there travels on to meet the heads of other blocks. A group of any
+   size thus ends as a star of links, never as all its pairs.
 3. What remains are links between groups. Only documents that other groups
-   cover to the required share can have one. They meet in the shards of their
-   prefix shingles and are searched against every other group there.
+   cover to the required share can have one. They are sent to the pairs of
+   groups that share their shingles and are searched across the pair there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm import exchange
 from cumulus.llm.components import connected_components
-from cumulus.llm.text import ANY_WORD_FOLDED, Words, find_words, in_chunks, mix, span_fingerprints
+from cumulus.llm.text import ANY_WORD_FOLDED, Words, find_words, in_chunks, span_fingerprints
 from cumulus.sources.tables import checkpointed
 
-SIGNATURES = 2
 LONG_LIST_WEIGHT = 0.02
-SETS = "id bigint, n_shingles bigint, set_key binary, shingles binary, block int"
-SETS_ARROW = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("shingles", pa.binary()), ("block", pa.int32())])
+SETS = "id bigint, n_shingles bigint, heads array<bigint>, shingles binary, block int"
+SETS_ARROW = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("heads", pa.list_(pa.int64())), ("shingles", pa.binary()), ("block", pa.int32())])
+ALONE, SEVERAL = -(1 << 63), -(1 << 63) + 1
 LINKS_ARROW = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -85,7 +84,7 @@ class InvertedLists:
 
 
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int, groups: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect what belongs together among these documents.
+    """Links (places in `ids`) that connect what belongs together among these documents.
 
     Without groups, a document that an earlier search has linked isn't searched
     itself; links between such documents may be missing. With groups, every
@@ -94,23 +93,26 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int, groups
     """
     if len(sets) < 2:
         return []
-    order = np.argsort(ids, kind="stable")
-    ids, sets = ids[order], [sets[k] for k in order]
     index, found = InvertedLists(sets), []
-    member = np.arange(len(sets)) if groups is None else np.unique(groups[order], return_inverse=True)[1]
-    for k, own in enumerate(sets):
+    member = np.arange(len(sets)) if groups is None else np.unique(groups, return_inverse=True)[1]
+    for k in np.argsort(ids, kind="stable").tolist():
         if groups is None and member[k] != k:
             continue
-        near = index.similar(own, percent, member != member[k])
-        _, one_each = np.unique(member[near], return_index=True)
-        found += [(int(ids[x]), int(ids[k])) for x in (near if groups is None else near[one_each])]
-        if len(near):
-            member[near if groups is None else np.isin(member, member[near])] = member[k]
+        near = index.similar(sets[k], percent, member != member[k])
+        if groups is not None:
+            _, one_each = np.unique(member[near], return_index=True)
+            member[np.isin(member, member[near])] = member[k]
+            near = near[one_each]
+        member[near] = member[k]
+        found += [(int(x), k) for x in near]
     return found
 
 
-def links_table(found: list[tuple[int, int]]) -> pa.Table:
-    return pa.Table.from_pydict({"a": [a for a, _ in found], "b": [b for _, b in found]}, schema=LINKS_ARROW)
+def search_table(table: pa.Table, percent: int, groups: np.ndarray | None = None) -> pa.Table:
+    """Links between the documents of a table with id and shingles."""
+    ids = table["id"].to_numpy()
+    found = np.array(spanning_links(ids, exchange.unpack(table["shingles"]), percent, groups), np.int64).reshape(-1, 2)
+    return pa.Table.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], schema=LINKS_ARROW)
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -120,48 +122,46 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 75, id_column
     folded) have a Jaccard similarity of at least `percent`. A document of
     fewer words is one shingle. Null, empty and blank texts have none and link
     with nothing. Returns one row per input row: id, n_shingles, component_id.
-    Rows that repeat an id are each judged by their own text. Rows with a null
-    id take part as the last ids. Other columns are ignored.
+    Rows that repeat an id are one document in the links. Rows with a null id
+    count as one document after all others. Other columns are ignored.
     """
     count = exchange.parts(docs.sparkSession)
     key = F.coalesce(F.col(id_column).cast("bigint"), F.lit(exchange.LAST_ID))
     blocks = docs.select(key.alias("id"), F.col(text_column).alias("text")).withColumn("block", exchange.block_of(F.col("id"), count)).groupBy("block")
-    half = np.uint64(1 << 63)
 
     def sets_of(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
         for chunk in in_chunks(table):
             yield from zip(chunk["id"].to_pylist(), shingle_sets(find_words(chunk["text"], ANY_WORD_FOLDED), words), strict=True)
 
-    def lower_half(found: np.ndarray) -> np.ndarray:
-        return found[: np.searchsorted(found, half)] << np.uint64(1)
-
-    def post_half(table: pa.Table) -> pa.Table:
-        found = np.unique(np.concatenate([np.zeros(0, np.uint64), *(lower_half(x) for _, x in sets_of(table))]))
+    def post_shingles(table: pa.Table) -> pa.Table:
+        found = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x for _, x in sets_of(table))]))
         return exchange.rows(list(exchange.post(table["block"][0].as_py(), found, count, kind=np.uint32)), exchange.POSTS_ARROW)
 
     def profile(table: pa.Table, answers: pa.Table) -> pa.Table:
-        elsewhere, found = exchange.answers_of(answers, np.uint32), []
-        held = list(sets_of(table))
-        halves = np.concatenate([np.zeros(0, np.uint64), *(lower_half(x) for _, x in held)])
-        distinct, times = np.unique(halves, return_counts=True)
+        elsewhere, held = exchange.answers_of(answers, np.uint32), list(sets_of(table))
+        distinct, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x for _, x in held)]), return_counts=True)
         here = distinct[times > 1]
-        for doc, own in held:
-            low = lower_half(own)
-            alone = len(low) - int((exchange.among(low.astype(np.uint32), elsewhere) | exchange.among(low, here)).sum())
-            linkable = len(own) and 100 * alone <= (100 - percent) * len(own)
-            packed = own.tobytes() if linkable else None
-            found.append({"id": doc, "n_shingles": len(own), "set_key": blake2b(packed, digest_size=16).digest() if linkable else None, "shingles": packed, "block": table["block"][0].as_py()})
+
+        def may_link(own: np.ndarray) -> bool:
+            shared = exchange.among(own.astype(np.uint32), elsewhere) | exchange.among(own, here)
+            return len(own) > 0 and 100 * int(shared.sum()) >= percent * len(own)
+
+        open_ends = [k for k, (_, own) in enumerate(held) if may_link(own)]
+        heads: dict[int, list[int]] = {k: [] for k in open_ends}
+        for a, b in spanning_links(np.array([held[k][0] for k in open_ends]), [held[k][1] for k in open_ends], percent):
+            heads[open_ends[a]].append(open_ends[b])
+        found = []
+        for k, (doc, own) in enumerate(held):
+            # A copy of its head has the same partners, so the head alone goes on.
+            goes_on = k in heads and not any(np.array_equal(own, held[x][1]) for x in heads[k])
+            found.append({"id": doc, "n_shingles": len(own), "heads": [held[x][0] for x in heads.get(k, [])], "shingles": own.tobytes() if goes_on else None, "block": table["block"][0].as_py()})
         return exchange.rows(found, SETS_ARROW)
 
-    answers = exchange.answer(blocks.applyInArrow(post_half, exchange.POSTS), held_by_several, np.uint32)
+    answers = exchange.answer(blocks.applyInArrow(post_shingles, exchange.POSTS), held_by_several, np.uint32)
     sets = checkpointed(blocks.cogroup(answers.groupBy("asked")).applyInArrow(profile, SETS))
 
-    classes = sets.where("shingles IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("class_id"))
-    heads = sets.select("id", "set_key", "shingles").join(classes.withColumnRenamed("set_key", "own_key"), F.expr("id = class_id AND set_key = own_key"))
-    groups = _link_classes(heads.select("id", "shingles"), percent, count)
-
-    named = classes.join(groups, F.col("class_id") == F.col("node"), "left").select("set_key", F.coalesce("component", "class_id").alias("component"))
-    result = sets.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
+    groups = _link_groups(sets, percent, count)
+    result = sets.select("id", "n_shingles").join(groups, F.col("id") == F.col("node"), "left")
     restored = [F.nullif(x, F.lit(exchange.LAST_ID)) for x in (F.col("id"), F.coalesce("component", "id"))]
     return result.select(restored[0].alias(id_column), "n_shingles", restored[1].alias("component_id"))
 
@@ -172,64 +172,85 @@ def held_by_several(prints: np.ndarray, _labels: np.ndarray | None) -> np.ndarra
     return exchange.among(prints, ordered[1:][ordered[1:] == ordered[:-1]])
 
 
-def in_several_groups(prints: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Entries whose shingle occurs in more than one group."""
+def other_groups(prints: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each entry (shingle, group): ALONE, the one other group with the shingle, or SEVERAL."""
     _, smallest, largest, place = exchange.groups(prints, labels)
-    return (smallest < largest)[place]
-
+    low, high = smallest[place], largest[place]
+    third = np.bincount(place[(labels != low) & (labels != high)], minlength=len(smallest)) > 0
+    return np.where(low == high, ALONE, np.where(third[place], SEVERAL, np.where(labels == low, high, low)))
 
-def _link_classes(heads: DataFrame, percent: int, count: int) -> DataFrame:
-    """Component of each class that has a link. heads: id and shingles, one row per class."""
 
-    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [x for x in batches if x.num_rows]
-        if held:
-            table = pa.Table.from_batches(held)
-            linked = {a: b for a, b in reversed(spanning_links(table["id"].to_numpy(), exchange.unpack(table["shingles"]), percent))}
-            head = pa.array([linked.get(x, x) for x in table["id"].to_pylist()], pa.int64())
-            yield from table.append_column("head", head).to_batches()
+def _link_groups(sets: DataFrame, percent: int, count: int) -> DataFrame:
+    """Component of each document that has a link."""
 
     def among_heads(table: pa.Table) -> pa.Table:
-        return links_table(spanning_links(table["id"].to_numpy(), exchange.unpack(table["shingles"]), percent))
+        return search_table(table, percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The least shingle fingerprint: similar sets mostly have it in common."""
         for batch in batches:
-            sets = exchange.unpack(batch["shingles"])
-            for k in range(SIGNATURES):
-                least = [int(mix(x + np.uint64(k + 1)).min() >> np.uint64(1)) for x in sets]
-                yield pa.RecordBatch.from_arrays([batch["id"], batch["shingles"], pa.array(least, pa.int64())], ["id", "shingles", "signature"])
-
-    local = checkpointed(heads.mapInArrow(inside, "id bigint, shingles binary, head bigint"))
-    signed = local.where("id = head").select("id", "shingles").mapInArrow(sign, "id bigint, shingles binary, signature bigint")
-    links = local.where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).union(signed.groupBy("signature").applyInArrow(among_heads, "a bigint, b bigint"))
+            least = [int(x[0] >> np.uint64(1)) for x in exchange.unpack(batch["shingles"])]
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["shingles"], pa.array(least, pa.int64())], ["id", "shingles", "signature"])
+
+    held = sets.where("shingles IS NOT NULL")
+    signed = held.where("size(heads) = 0").select("id", "shingles").mapInArrow(sign, "id bigint, shingles binary, signature bigint")
+    links = sets.select(F.col("id").alias("a"), F.explode("heads").alias("b")).union(signed.groupBy("signature").applyInArrow(among_heads, "a bigint, b bigint"))
     first = checkpointed(connected_components(links))
 
-    grouped = local.select("id", "shingles").join(first, F.col("id") == F.col("node"), "left")
-    blocks = grouped.select("id", "shingles", F.coalesce("component", "id").alias("component"), exchange.block_of(F.col("id"), count).alias("block")).groupBy("block")
+    blocks = held.select("id", "shingles", "block").groupBy("block")
+    nothing = [F.lit(None).cast("binary").alias(x) for x in ("prints", "labels")]
+    named = first.select(exchange.block_of(F.col("node"), count).alias("asked"), *nothing, "node", "component")
+
+    def components_of(table: pa.Table, mail: pa.Table) -> list[int]:
+        known = dict(zip(mail["node"].to_pylist(), mail["component"].to_pylist(), strict=True))
+        return [known.get(x, x) for x in table["id"].to_pylist()]
 
-    def post_groups(table: pa.Table) -> pa.Table:
+    def post_groups(table: pa.Table, mail: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return exchange.rows([], exchange.POSTS_ARROW)
         sets = exchange.unpack(table["shingles"])
-        prints = np.concatenate(sets)
-        distinct, low, high, _ = exchange.groups(prints, np.repeat(table["component"].to_numpy(), [len(x) for x in sets]))
-        several = low < high
-        order = np.argsort(np.concatenate([distinct, distinct[several]]), kind="stable")
-        prints, labels = np.concatenate([distinct, distinct[several]])[order], np.concatenate([low, high[several]])[order]
-        return exchange.rows(list(exchange.post(table["block"][0].as_py(), prints, count, labels)), exchange.POSTS_ARROW)
-
-    def route(table: pa.Table, answers: pa.Table) -> pa.Table:
-        """Send a document that other groups may cover to the shards of its prefix shingles."""
-        shared, found = exchange.answers_of(answers), []
-        for doc, packed, component in zip(table["id"].to_pylist(), table["shingles"].to_pylist(), table["component"].to_pylist(), strict=True):
+        prints, labels = np.concatenate(sets), np.repeat(components_of(table, mail), [len(x) for x in sets])
+        order = np.lexsort((labels, prints))
+        prints, labels = prints[order], labels[order]
+        new = np.append(True, (prints[1:] != prints[:-1]) | (labels[1:] != labels[:-1]))
+        return exchange.rows(list(exchange.post(table["block"][0].as_py(), prints[new], count, labels[new])), exchange.POSTS_ARROW)
+
+    def route(table: pa.Table, mail: pa.Table) -> pa.Table:
+        """Send a document to each pair of groups that may hold a link of it.
+
+        The shingles of a link are in both groups. One that no third group holds
+        names the pair. Where all of them are in several groups, the documents
+        meet at the first shingles they can have in common.
+        """
+        found = []
+        answers = mail.filter(pc.is_valid(mail["prints"]))
+        shared = np.concatenate([np.zeros(0, np.uint64), *exchange.unpack(answers["prints"])])
+        others = np.concatenate([np.zeros(0, np.int64), *exchange.unpack(answers["labels"], np.int64)])
+        # A shingle that two groups of this block hold has an entry for each of them.
+        order = np.lexsort((others, shared))
+        shared, others = shared[order], others[order]
+        for doc, packed, component in zip(table["id"].to_pylist(), table["shingles"].to_pylist(), components_of(table, mail), strict=True):
             own = np.frombuffer(packed, np.uint64)
-            common = own[exchange.among(own, shared)]
-            if (spare := len(common) - -(-percent * len(own) // 100)) >= 0:
-                found += [{"shard": int(x), "id": doc, "component": component, "shingles": packed} for x in np.unique(common[: spare + 1] % np.uint64(count))]
-        return pa.Table.from_pylist(found, schema=pa.schema([("shard", pa.int32()), ("id", pa.int64()), ("component", pa.int64()), ("shingles", pa.binary())]))
+            needed = -(-percent * len(own) // 100)
+            low, high = np.searchsorted(shared, own), np.searchsorted(shared, own, side="right")
+            if (high > low).sum() < needed:
+                continue
+            at = low[high > low]
+            last = high[high > low] - 1
+            partner = np.where(others[at] == component, others[last], others[at])
+            common = own[high > low][partner == SEVERAL]
+            groups, votes = np.unique(partner[partner != SEVERAL], return_counts=True)
+            pairs = groups[votes + len(common) >= needed].tolist()
+            keys = {f"{min(x, component)} {max(x, component)}" for x in pairs}
+            keys |= {str(x) for x in common[: max(0, len(common) - needed + 1)] % np.uint64(count)}
+            found += [{"meeting": x, "id": doc, "component": component, "shingles": packed} for x in keys]
+        return pa.Table.from_pylist(found, schema=pa.schema([("meeting", pa.string()), ("id", pa.int64()), ("component", pa.int64()), ("shingles", pa.binary())]))
 
     def across(table: pa.Table) -> pa.Table:
-        return links_table(spanning_links(table["id"].to_numpy(), exchange.unpack(table["shingles"]), percent, table["component"].to_numpy()))
+        return search_table(table, percent, table["component"].to_numpy())
 
-    answers = exchange.answer(blocks.applyInArrow(post_groups, exchange.POSTS), in_several_groups)
-    routed = blocks.cogroup(answers.groupBy("asked")).applyInArrow(route, "shard int, id bigint, component bigint, shingles binary")
-    last = routed.groupBy("shard").applyInArrow(across, "a bigint, b bigint")
+    posts = blocks.cogroup(named.groupBy("asked")).applyInArrow(post_groups, exchange.POSTS)
+    answers = exchange.answer_labels(posts, other_groups, ALONE).withColumns({"node": F.lit(None).cast("bigint"), "component": F.lit(None).cast("bigint")})
+    routed = blocks.cogroup(named.union(answers).groupBy("asked")).applyInArrow(route, "meeting string, id bigint, component bigint, shingles binary")
+    last = routed.groupBy("meeting").applyInArrow(across, "a bigint, b bigint")
     return connected_components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(last))
