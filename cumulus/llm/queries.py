@@ -22,6 +22,7 @@ from cumulus.llm.packing import pack_examples
 from cumulus.llm.permutation_index import nearest_by_inner_product
 from cumulus.llm.secret_scan import find_secrets
 from cumulus.llm.substring_dedup import remove_repeated_passages
+from cumulus.llm.suffix_dedup import remove_repeated_strings
 from cumulus.llm.token_files import read_token_files, write_token_files
 from cumulus.sources.tables import ensure_checkpoint_dir, unique_name
 
@@ -118,3 +119,9 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License notices of every document, with their place and how much of the template they cover."""
     found = find_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return found.select("doc_id", F.size("licenses").cast("bigint").alias("n_notices"), "licenses")
+
+
+def repeated_strings_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without the 100-byte strings that stand earlier in the corpus."""
+    cut = remove_repeated_strings(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
