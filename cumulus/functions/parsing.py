@@ -20,6 +20,9 @@ COUNT_DECIMAL = "decimal(38,18)"
 # Day columns of the wide feeds are named d_yyyy_MM_dd.
 DAY_COLUMN_PATTERN = re.compile(r"^d_(\d{4})_(\d{2})_(\d{2})$")
 
+_SHORT_YEAR = r"^\d{1,2}/\d{1,2}/\d{2}$"
+_LONG_YEAR = r"^\d{1,2}/\d{1,2}/\d{4}$"
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _UPDATE_SHORT = r"^\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{1,2}$"
 _UPDATE_ISO = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}:\d{1,2}$"
 
@@ -49,8 +52,7 @@ def report_date(c: Column | str) -> Column:
     read as 20yy.  Impossible dates (02/30/2020) and other text give NULL.
     """
     c = _col(c)
-    two_digit_year = F.substring(c, -3, 1) == F.lit("/")
-    return F.when(two_digit_year, F.try_to_date(c, "M/d/yy")).otherwise(F.try_to_date(c, "M/d/yyyy"))
+    return F.when(c.rlike(_SHORT_YEAR), F.try_to_date(c, "M/d/yy")).when(c.rlike(_LONG_YEAR), F.try_to_date(c, "M/d/yyyy"))
 
 
 def update_time(c: Column | str) -> Column:
@@ -78,14 +80,14 @@ def update_time(c: Column | str) -> Column:
 
 
 def latitude(c: Column | str) -> Column:
-    """Coordinate text as a double; NULL when NULL, junk or NaN."""
-    value = F.trim(_col(c)).try_cast("double")
-    return F.when(~F.isnan(value), value)
+    """Coordinate text as a double; NULL when NULL or not written as a plain number."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def is_blank(c: Column | str) -> Column:
-    """True for empty or all-space text (NULL stays NULL)."""
-    return F.trim(_col(c)) == F.lit("")
+    """True for text that is empty or only white space (NULL stays NULL)."""
+    return ~_col(c).rlike(r"\S")
 
 
 def day_column_date(name: str) -> _dt.date | None:

@@ -82,10 +82,8 @@ def latest_reports(raw: DataFrame) -> DataFrame:
 
     A region is (country_region, province_state) with NULL a province of its
     own.  Publication times that do not parse rank below every parsed time,
-    and ties go to the larger serial number.  Two hash aggregations over
-    fixed-width values do the choice, both combined map-side: first the
-    largest serial number per (region, day, publication time), then the
-    latest publication time per (region, day).
+    and ties go to the larger serial number.  Both make up one number per
+    report, so a single hash aggregation, combined map-side, does the choice.
     """
     keys = [COUNTRY, PROVINCE, DATE]
     typed = raw.select(
@@ -96,10 +94,9 @@ def latest_reports(raw: DataFrame) -> DataFrame:
         F.col("sno"),
         *[count_value(c).alias(c) for c in COUNT_COLUMNS],
     ).where(F.col(DATE).isNotNull())
-    per_time = typed.groupBy(*keys, "_published").agg(
-        *[F.max_by(c, "sno").alias(c) for c in COUNT_COLUMNS]
-    )
-    return per_time.groupBy(*keys).agg(*[F.max_by(c, "_published").alias(c) for c in COUNT_COLUMNS])
+    order = F.col("_published").cast("decimal(19,0)") * F.lit(str(10**19)).cast("decimal(20,0)") + F.coalesce("sno", F.lit(0))
+    ordered = typed.withColumn("_order", order.cast("decimal(38,0)"))
+    return ordered.groupBy(*keys).agg(*[F.max_by(c, "_order").alias(c) for c in COUNT_COLUMNS])
 
 
 def _published_key_of_text(c: str) -> F.Column:

@@ -136,7 +136,8 @@ def range_total(
     zero = F.lit(0).cast("long")
     if not inside:
         return zero
-    window = F.slice(_cells(days) if cells is None else cells, inside[0] + 1, len(inside))
+    # Without a shared array, only the range's own columns are read.
+    window = _cells([days[i] for i in inside]) if cells is None else F.slice(cells, inside[0] + 1, len(inside))
     return F.aggregate(window, zero, lambda acc, x: acc + F.coalesce(parse(x), zero))
 
 
@@ -174,10 +175,9 @@ def weekday_deltas(
         return df.select(
             *id_cols, F.lit(None).cast("date").alias(date_name), F.lit(None).cast("long").alias(value_name)
         ).limit(0)
-    values = F.transform(_cells(kept), lambda x: parse(x))
-    zero = F.lit(0).cast("long")
-    deltas = F.transform(
-        values, lambda x, i: x - F.when(i == 0, zero).otherwise(F.element_at(values, F.greatest(i, F.lit(1))))
-    )
-    exploded = df.select(*id_cols, F.posexplode(deltas).alias("_pos", value_name))
+    # Each cell is parsed once, in a projection of its own.
+    parsed = df.select(*id_cols, F.transform(_cells(kept), lambda x: parse(x)).alias("_values"))
+    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("_values", 1, len(kept) - 1))
+    deltas = F.zip_with("_values", before, lambda now, earlier: now - earlier)
+    exploded = parsed.select(*id_cols, F.posexplode(deltas).alias("_pos", value_name))
     return exploded.select(*ids, _date_at(kept, F.col("_pos")).alias(date_name), value_name)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import inspect
 import posixpath
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.increments import counter_decreases, daily_increments
 from cumulus.plans import daily, feeds, latitude, mortality, quality, seasons, weekly
-from cumulus.sources.tables import output_root, read_table, table_exists, write_table
+from cumulus.sources.tables import output_root, read_table, table_exists, unique_name, write_table
 
 Step = tuple[str, Callable[..., DataFrame], str]
 
@@ -54,14 +53,17 @@ REFRESH_STEPS: tuple[Step, ...] = (
     ("first_death_dates", mortality.first_death_dates, FROM_FEEDS),
     ("series_first_nonzero_date", mortality.series_first_nonzero_date, FROM_FEEDS),
     ("mortality_ranking", mortality.mortality_ranking, FROM_FEEDS),
+    ("mortality_top_100", mortality.mortality_top_100, FROM_FEEDS),
     ("case_ranking_by_increments", mortality.increment_ranking, FROM_DAILY),
     ("seasonal_totals", seasons.seasonal_totals, FROM_FEEDS),
     ("seasonal_top_k", seasons.seasonal_top_k, FROM_FEEDS),
     ("seasonal_top_k_deaths", seasons.seasonal_top_k_deaths, FROM_FEEDS),
     ("location_season_totals", seasons.location_season_totals, FROM_FEEDS),
+    ("location_range_total", seasons.location_range_total, FROM_FEEDS),
     ("numbered_rows", seasons.numbered_rows, FROM_FEEDS),
     ("location_bands", latitude.location_bands, FROM_FEEDS),
     ("band_death_rate", latitude.band_death_rate, FROM_FEEDS),
+    ("band_death_rate_legacy", latitude.band_death_rate_legacy, FROM_FEEDS),
     ("band_summary", latitude.band_summary, FROM_FEEDS),
     ("global_series_long", feeds.global_series_long, FROM_FEEDS),
     ("us_series_long", feeds.us_series_long, FROM_FEEDS),
@@ -79,16 +81,24 @@ def _logged_steps(spark: SparkSession, log_path: str, run: str) -> DataFrame:
 def refresh_reports(
     spark: SparkSession,
     data_dir: str,
-    run: str = "latest",
+    run: str | None = None,
     output_dir: str | None = None,
     steps: tuple[Step, ...] = REFRESH_STEPS,
 ) -> DataFrame:
-    """Run the refresh named ``run``; returns its progress log (run, step, path, rows)."""
+    """Refresh every report table of ``data_dir``; returns the progress log (run, step, path, rows, data_dir).
+
+    Without ``run`` a new run is started.  Passing the name of an interrupted
+    run resumes it, for the data it was started with only.
+    """
+    run = run or unique_name("run")
     root = posixpath.join(output_root(spark, output_dir), "refresh", run)
     log_path = posixpath.join(root, "_progress")
     done: set[str] = set()
     if table_exists(spark, log_path):
-        done = {r["step"] for r in _logged_steps(spark, log_path, run).select("step").collect()}
+        logged = _logged_steps(spark, log_path, run).select("step", "data_dir").collect()
+        if other := {r["data_dir"] for r in logged} - {data_dir}:
+            raise ValueError(f"run {run!r} was started with other data: {sorted(other)}")
+        done = {r["step"] for r in logged}
 
     for name, build, source in steps:
         if name in done:
@@ -105,7 +115,7 @@ def refresh_reports(
         else:
             write_table(build(read_table(spark, posixpath.join(root, source))), path)
         rows = read_table(spark, path).count()
-        entry = spark.createDataFrame([(run, name, path, rows)], "run string, step string, path string, rows long")
+        entry = spark.createDataFrame([(run, name, path, rows, data_dir)], "run string, step string, path string, rows long, data_dir string")
         write_table(entry, log_path, mode="append")
     return _logged_steps(spark, log_path, run)
 
@@ -116,4 +126,4 @@ def report_refresh(spark: SparkSession, data_dir: str, run: str | None = None) -
     Without ``run`` a new run is started; passing the name of an
     interrupted run resumes it.
     """
-    return refresh_reports(spark, data_dir, run=run or f"run_{uuid.uuid4().hex[:12]}")
+    return refresh_reports(spark, data_dir, run=run)

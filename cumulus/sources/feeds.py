@@ -58,6 +58,18 @@ def drop_header_copies(df: DataFrame, column: str = "uid") -> DataFrame:
     return df.where(~F.col(column).eqNullSafe(F.lit(column)))
 
 
+#: Options under which comma-separated text keeps every value as it is.
+CSV_AS_WRITTEN = {
+    "quote": '"',
+    "escape": '"',
+    "multiLine": True,
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_csv_strings(spark: SparkSession, path: str, **options) -> DataFrame:
     """A CSV file with a header; every column read as text."""
     return spark.read.options(header=True, **options).csv(path)

@@ -3,6 +3,7 @@
 from cumulus.streaming.daily_merge import (
     merge_reports,
     read_daily,
+    read_rejected,
     read_weekly,
     refresh_weekly,
     run_until_caught_up,
@@ -14,6 +15,7 @@ from cumulus.streaming.daily_merge import (
 __all__ = [
     "merge_reports",
     "read_daily",
+    "read_rejected",
     "read_weekly",
     "refresh_weekly",
     "run_until_caught_up",

@@ -11,24 +11,22 @@ State lives in a folder on shared storage:
 Writes go through Spark's ``rebalance`` hint on the month, so adaptive
 execution merges small outputs into few files and splits a month that
 holds most of a batch across several tasks.
-- ``bad_dates``: serial numbers of reports whose date does not parse.
-- ``saturdays``: the daily rows of Saturdays, partitioned by a hash bucket
-  of the country (when weekly increments are kept).
+- ``rejected``: serial numbers of reports that fail validation, with the reason.
 - ``weekly``: weekly increments, partitioned by the same country bucket.
 
 Each batch is merged in steps that can all be repeated safely:
 
-1. Reports with a bad date are added to ``bad_dates`` unless their serial
+1. Reports that fail validation are added to ``rejected`` unless their serial
    number is already there.
 2. The batch's distinct valid reports that ``reports`` does not hold yet
    are appended to it, so a report re-sent in a later batch counts once.
-3. The daily rows of every day the batch touches are recomputed from
-   ``reports``; the untouched days of the same months are kept from the
-   current daily table, and those month partitions are replaced.  A late
-   report therefore replaces its country-day instead of adding to it.
+3. The months the batch touches are rebuilt from ``reports`` and replace
+   their partitions.  Nothing is kept from the old daily rows, so a stop at
+   any point, even while a partition is being replaced, loses nothing: the
+   replayed batch builds the whole month again.
 
-Every read is limited to the months and days the batch touches: the work
-of a batch grows with the days it touches, not with the history stored.
+Every read is limited to the months the batch touches: the work of a batch
+grows with them, not with the history stored.
 Replaying a batch after a failure adds nothing in steps 1-2 and rewrites
 the same rows in step 3.  Structured Streaming's checkpoint records which
 input files were processed, so a restarted run neither skips nor repeats
@@ -45,10 +43,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cumulus.functions.parsing import report_date
-from cumulus.operators.cleaning import bad_date_reports, sum_counts, typed_reports
+from cumulus.operators.cleaning import sum_counts, typed_reports
 from cumulus.operators.increments import weekly_increments
+from cumulus.operators.quality import rejected
 from cumulus.sources.feeds import REPORT_COLUMNS
-from cumulus.sources.tables import checkpointed, read_table, table_exists, write_table
+from cumulus.sources.tables import read_table, table_exists, write_table
 
 DAY = "_day"
 MONTH = "_month"
@@ -62,7 +61,7 @@ COUNTRY_BUCKETS = 16
 
 def state_paths(state_dir: str) -> dict[str, str]:
     """Locations of the state tables under ``state_dir``."""
-    names = ("reports", "daily", "bad_dates", "saturdays", "weekly")
+    names = ("reports", "daily", "rejected", "weekly")
     return {name: posixpath.join(state_dir, name) for name in names}
 
 
@@ -83,10 +82,10 @@ def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> list
     paths = state_paths(state_dir)
     batch = batch.persist()
     try:
-        bad = bad_date_reports(batch)
-        if table_exists(spark, paths["bad_dates"]):
-            bad = bad.join(read_table(spark, paths["bad_dates"]).select("sno"), "sno", "left_anti")
-        write_table(bad, paths["bad_dates"], mode="append")
+        refused = rejected(batch)
+        if table_exists(spark, paths["rejected"]):
+            refused = refused.join(read_table(spark, paths["rejected"]).select("sno"), "sno", "left_anti")
+        write_table(refused, paths["rejected"], mode="append")
 
         candidates = (
             batch.select(*REPORT_COLUMNS)
@@ -115,19 +114,9 @@ def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> list
             mode="append",
         )
 
-        stored = read_table(spark, paths["reports"]).where(touched)
-        recomputed = sum_counts(typed_reports(stored.drop(DAY, MONTH)), ["country_region", "observation_date"])
-        merged = recomputed
-        if table_exists(spark, paths["daily"]):
-            kept = (
-                read_table(spark, paths["daily"])
-                .where(F.col(MONTH).isin(months) & ~F.col("observation_date").isin(days))
-                .select(*DAILY_COLUMNS)
-            )
-            merged = recomputed.unionByName(kept)
-        # The merged months are materialised before their partitions are
-        # replaced, since they are partly read from those partitions.
-        merged = checkpointed(merged.withColumn(MONTH, F.date_format("observation_date", "yyyy-MM")))
+        stored = read_table(spark, paths["reports"]).where(F.col(MONTH).isin(months))
+        merged = sum_counts(typed_reports(stored.drop(DAY, MONTH)), ["country_region", "observation_date"])
+        merged = merged.select(*DAILY_COLUMNS, F.date_format("observation_date", "yyyy-MM").alias(MONTH))
         write_table(
             merged.hint("rebalance", MONTH),
             paths["daily"],
@@ -141,13 +130,25 @@ def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> list
 
 
 def read_daily(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained daily table, in its usual column order."""
-    return read_table(spark, state_paths(state_dir)["daily"], DAILY_COLUMNS)
+    """The maintained daily table, in its usual column order; empty before the first valid report."""
+    path = state_paths(state_dir)["daily"]
+    if table_exists(spark, path):
+        return read_table(spark, path, DAILY_COLUMNS)
+    return spark.createDataFrame([], "country_region string, observation_date date, confirmed long, deaths long, recovered long")
 
 
-def _write_weekly_buckets(spark: SparkSession, saturdays: DataFrame, state_dir: str) -> None:
-    """Replace the weekly rows of the buckets present in ``saturdays`` (all their countries)."""
-    weekly = weekly_increments(saturdays.drop(BUCKET)).select(*WEEKLY_COLUMNS).withColumn(BUCKET, _country_bucket())
+def read_rejected(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The quarantine: (sno, reason) of every report that failed validation so far."""
+    path = state_paths(state_dir)["rejected"]
+    return read_table(spark, path, ["sno", "reason"]) if table_exists(spark, path) else spark.createDataFrame([], "sno long, reason string")
+
+
+def refresh_weekly(spark: SparkSession, state_dir: str, buckets: list[int] | None = None) -> None:
+    """Rebuild the weekly rows of some country buckets, or of all, from the daily table."""
+    saturdays = read_daily(spark, state_dir).where(F.dayofweek("observation_date") == 7)
+    if buckets is not None:
+        saturdays = saturdays.where(_country_bucket().isin(buckets))
+    weekly = weekly_increments(saturdays).select(*WEEKLY_COLUMNS).withColumn(BUCKET, _country_bucket())
     write_table(
         weekly.hint("rebalance", BUCKET),
         state_paths(state_dir)["weekly"],
@@ -157,68 +158,29 @@ def _write_weekly_buckets(spark: SparkSession, saturdays: DataFrame, state_dir:
     )
 
 
-def refresh_weekly(spark: SparkSession, state_dir: str) -> None:
-    """Rebuild the Saturday snapshots and the weekly table from the whole daily table.
-
-    Used to start the weekly tables or to rebuild them; the stream itself
-    updates them per batch with :func:`update_weekly`.
-    """
-    paths = state_paths(state_dir)
-    if not table_exists(spark, paths["daily"]):
-        return
-    saturdays = (
-        read_daily(spark, state_dir)
-        .where(F.dayofweek("observation_date") == 7)
-        .withColumn(BUCKET, _country_bucket())
-    )
-    saturdays = checkpointed(saturdays)
-    write_table(saturdays.hint("rebalance", BUCKET), paths["saturdays"], partition_by=[BUCKET], mode="overwrite")
-    _write_weekly_buckets(spark, saturdays, state_dir)
-
-
 def update_weekly(spark: SparkSession, state_dir: str, days: list) -> None:
     """Bring the weekly table up to date after a batch that touched ``days``.
 
     Weekly rows depend only on Saturday snapshots, so nothing happens unless
-    a Saturday was touched.  The touched Saturdays' daily rows replace their
-    snapshots in the country buckets they fall in, and the weekly rows of
-    those buckets are recomputed from the bucket's snapshots; the work
-    follows the countries a batch touches, not the whole history.
+    a Saturday was touched.  The country buckets with rows on those Saturdays
+    are then rebuilt from the daily table.
     """
-    paths = state_paths(state_dir)
-    saturdays_touched = [d for d in days if d.isoweekday() == 6]
-    if not saturdays_touched:
-        return
-    if not table_exists(spark, paths["saturdays"]):
-        refresh_weekly(spark, state_dir)
+    saturdays = [d for d in days if d.isoweekday() == 6]
+    if not saturdays:
         return
-    months = sorted({d.strftime("%Y-%m") for d in saturdays_touched})
-    fresh = (
-        read_table(spark, paths["daily"])
-        .where(F.col(MONTH).isin(months) & F.col("observation_date").isin(saturdays_touched))
-        .select(*DAILY_COLUMNS)
-        .withColumn(BUCKET, _country_bucket())
-    )
-    # At most COUNTRY_BUCKETS values: the bucket ids the touched countries fall in.
-    buckets = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
-    if not buckets:
-        return
-    current = read_table(spark, paths["saturdays"]).where(F.col(BUCKET).isin(buckets))
-    kept = current.join(fresh.select("country_region", "observation_date"), ["country_region", "observation_date"], "left_anti")
-    # Materialised first: the bucket partitions being replaced are also read.
-    merged = checkpointed(kept.select(*DAILY_COLUMNS, BUCKET).unionByName(fresh))
-    write_table(
-        merged.hint("rebalance", BUCKET),
-        paths["saturdays"],
-        partition_by=[BUCKET],
-        mode="overwrite",
-        dynamic_partitions=True,
-    )
-    _write_weekly_buckets(spark, merged, state_dir)
+    touched = read_daily(spark, state_dir).where(F.col("observation_date").isin(saturdays))
+    # At most COUNTRY_BUCKETS values.
+    buckets = [r[BUCKET] for r in touched.select(_country_bucket().alias(BUCKET)).distinct().collect()]
+    if buckets:
+        refresh_weekly(spark, state_dir, buckets)
 
 
 def read_weekly(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_table(spark, state_paths(state_dir)["weekly"], WEEKLY_COLUMNS)
+    """The maintained weekly increments; empty before the first Saturday."""
+    path = state_paths(state_dir)["weekly"]
+    if table_exists(spark, path):
+        return read_table(spark, path, WEEKLY_COLUMNS)
+    return spark.createDataFrame([], "country_region string, date date, new_cases long, new_deaths long, new_recovered long")
 
 
 def start_report_stream(
@@ -228,7 +190,7 @@ def start_report_stream(
     state_dir: str,
     checkpoint_dir: str,
     with_weekly: bool = False,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
     processing_time: str | None = None,
 ):

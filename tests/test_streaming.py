@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from cumulus.operators.cleaning import daily_table
 from cumulus.operators.increments import weekly_increments
 from cumulus.sources.feeds import daily_reports
-from cumulus.streaming import merge_reports, read_daily, read_weekly, refresh_weekly, run_until_caught_up
+from cumulus.streaming import (
+    merge_reports,
+    read_daily,
+    read_rejected,
+    read_weekly,
+    refresh_weekly,
+    run_until_caught_up,
+    update_weekly,
+)
 
 SCHEMA = (
     "sno long, observation_date string, province_state string, country_region string, "
@@ -69,6 +77,30 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert _sorted(read_weekly(spark, state)) == _sorted(expected)
 
 
+def test_replay_after_a_stop_inside_a_partition_swap_loses_nothing(spark, scratch):
+    """A stop can leave a month or a country bucket deleted and not yet replaced."""
+    raw = spark.createDataFrame(ROWS, SCHEMA)
+    state = _state(scratch)
+    merge_reports(spark, raw.where("sno <= 5"), state)
+    refresh_weekly(spark, state)
+    days = merge_reports(spark, raw.where("sno > 5"), state)
+    update_weekly(spark, state, days)
+    daily, weekly = _sorted(read_daily(spark, state)), _sorted(read_weekly(spark, state))
+    for table, part in (("daily", "_month=2020-01"), ("weekly", "")):
+        for folder, _, files in os.walk(os.path.join(state, table, part)):
+            for name in files:
+                os.remove(os.path.join(folder, name))
+    update_weekly(spark, state, merge_reports(spark, raw.where("sno > 5"), state))
+    assert (_sorted(read_daily(spark, state)), _sorted(read_weekly(spark, state))) == (daily, weekly)
+
+
+def test_only_bad_dates_give_an_empty_table(spark, scratch):
+    state = _state(scratch)
+    merge_reports(spark, spark.createDataFrame(ROWS, SCHEMA).where("sno = 4"), state)
+    assert _sorted(read_daily(spark, state)) == _sorted(read_weekly(spark, state)) == []
+    assert _sorted(read_rejected(spark, state)) == [(4, "bad_date")]
+
+
 def test_stream_restart_resumes(spark, scratch):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     raw = daily_reports(spark, data_dir)
