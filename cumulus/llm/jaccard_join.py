@@ -13,8 +13,9 @@ Three steps keep the work in proportion to the corpus:
    found there travels on to meet the heads of other blocks. A group of any
    size thus ends as a star of links, never as all its pairs.
 3. What remains are links between groups. Only documents that other groups
-   cover to the required share can have one. They are sent to the pairs of
-   groups that share their shingles and are searched across the pair there.
+   cover to the required share can have one. Each shingle belongs to the
+   smallest group that holds it, and documents meet at the groups that own
+   their prefix shingles. Near copies of one text thus meet in one place.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from cumulus.sources.tables import checkpointed
 LONG_LIST_WEIGHT = 0.02
 SETS = "id bigint, n_shingles bigint, heads array<bigint>, shingles binary, block int"
 SETS_ARROW = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("heads", pa.list_(pa.int64())), ("shingles", pa.binary()), ("block", pa.int32())])
-ALONE, SEVERAL = -(1 << 63), -(1 << 63) + 1
+ALONE = -(1 << 63)
 LINKS_ARROW = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -88,15 +89,17 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int, groups
 
     Without groups, a document that an earlier search has linked isn't searched
     itself; links between such documents may be missing. With groups, every
-    document is searched against all documents of other groups, and groups
-    merge as links are found: no two groups that any link joins stay apart.
+    document outside the largest group is searched against all documents of
+    other groups, and groups merge as links are found: no two groups that any
+    link joins stay apart.
     """
     if len(sets) < 2:
         return []
     index, found = InvertedLists(sets), []
     member = np.arange(len(sets)) if groups is None else np.unique(groups, return_inverse=True)[1]
+    largest = None if groups is None else member == np.bincount(member).argmax()
     for k in np.argsort(ids, kind="stable").tolist():
-        if groups is None and member[k] != k:
+        if member[k] != k if groups is None else largest[k]:
             continue
         near = index.similar(sets[k], percent, member != member[k])
         if groups is not None:
@@ -172,12 +175,10 @@ def held_by_several(prints: np.ndarray, _labels: np.ndarray | None) -> np.ndarra
     return exchange.among(prints, ordered[1:][ordered[1:] == ordered[:-1]])
 
 
-def other_groups(prints: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each entry (shingle, group): ALONE, the one other group with the shingle, or SEVERAL."""
+def owning_group(prints: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each entry (shingle, group): the smallest group with the shingle, or ALONE if there is no other."""
     _, smallest, largest, place = exchange.groups(prints, labels)
-    low, high = smallest[place], largest[place]
-    third = np.bincount(place[(labels != low) & (labels != high)], minlength=len(smallest)) > 0
-    return np.where(low == high, ALONE, np.where(third[place], SEVERAL, np.where(labels == low, high, low)))
+    return np.where(smallest == largest, ALONE, smallest)[place]
 
 
 def _link_groups(sets: DataFrame, percent: int, count: int) -> DataFrame:
@@ -216,41 +217,28 @@ def _link_groups(sets: DataFrame, percent: int, count: int) -> DataFrame:
         return exchange.rows(list(exchange.post(table["block"][0].as_py(), prints[new], count, labels[new])), exchange.POSTS_ARROW)
 
     def route(table: pa.Table, mail: pa.Table) -> pa.Table:
-        """Send a document to each pair of groups that may hold a link of it.
+        """Send a document to the groups that own its first shared shingles.
 
-        The shingles of a link are in both groups. One that no third group holds
-        names the pair. Where all of them are in several groups, the documents
-        meet at the first shingles they can have in common.
+        Two linked documents share so many that one of these is common to both.
         """
         found = []
         answers = mail.filter(pc.is_valid(mail["prints"]))
-        shared = np.concatenate([np.zeros(0, np.uint64), *exchange.unpack(answers["prints"])])
-        others = np.concatenate([np.zeros(0, np.int64), *exchange.unpack(answers["labels"], np.int64)])
-        # A shingle that two groups of this block hold has an entry for each of them.
-        order = np.lexsort((others, shared))
-        shared, others = shared[order], others[order]
+        shared, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *exchange.unpack(answers["prints"])]), return_index=True)
+        owners = np.concatenate([np.zeros(0, np.int64), *exchange.unpack(answers["labels"], np.int64)])[at]
         for doc, packed, component in zip(table["id"].to_pylist(), table["shingles"].to_pylist(), components_of(table, mail), strict=True):
             own = np.frombuffer(packed, np.uint64)
-            needed = -(-percent * len(own) // 100)
-            low, high = np.searchsorted(shared, own), np.searchsorted(shared, own, side="right")
-            if (high > low).sum() < needed:
-                continue
-            at = low[high > low]
-            last = high[high > low] - 1
-            partner = np.where(others[at] == component, others[last], others[at])
-            common = own[high > low][partner == SEVERAL]
-            groups, votes = np.unique(partner[partner != SEVERAL], return_counts=True)
-            pairs = groups[votes + len(common) >= needed].tolist()
-            keys = {f"{min(x, component)} {max(x, component)}" for x in pairs}
-            keys |= {str(x) for x in common[: max(0, len(common) - needed + 1)] % np.uint64(count)}
-            found += [{"meeting": x, "id": doc, "component": component, "shingles": packed} for x in keys]
-        return pa.Table.from_pylist(found, schema=pa.schema([("meeting", pa.string()), ("id", pa.int64()), ("component", pa.int64()), ("shingles", pa.binary())]))
+            common = own[exchange.among(own, shared)]
+            spare = len(common) - -(-percent * len(own) // 100)
+            if spare >= 0:
+                meetings = np.unique(owners[np.searchsorted(shared, common[: spare + 1])])
+                found += [{"meeting": x, "id": doc, "component": component, "shingles": packed} for x in meetings.tolist()]
+        return pa.Table.from_pylist(found, schema=pa.schema([("meeting", pa.int64()), ("id", pa.int64()), ("component", pa.int64()), ("shingles", pa.binary())]))
 
     def across(table: pa.Table) -> pa.Table:
         return search_table(table, percent, table["component"].to_numpy())
 
     posts = blocks.cogroup(named.groupBy("asked")).applyInArrow(post_groups, exchange.POSTS)
-    answers = exchange.answer_labels(posts, other_groups, ALONE).withColumns({"node": F.lit(None).cast("bigint"), "component": F.lit(None).cast("bigint")})
-    routed = blocks.cogroup(named.union(answers).groupBy("asked")).applyInArrow(route, "meeting string, id bigint, component bigint, shingles binary")
+    answers = exchange.answer_labels(posts, owning_group, ALONE).withColumns({"node": F.lit(None).cast("bigint"), "component": F.lit(None).cast("bigint")})
+    routed = blocks.cogroup(named.union(answers).groupBy("asked")).applyInArrow(route, "meeting bigint, id bigint, component bigint, shingles binary")
     last = routed.groupBy("meeting").applyInArrow(across, "a bigint, b bigint")
     return connected_components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(last))
