@@ -59,9 +59,10 @@ class InvertedLists:
         self.sizes = np.array([len(x) for x in sets])
         prints = np.concatenate(sets)
         order = np.argsort(prints, kind="stable")
-        self.holders = np.repeat(np.arange(len(sets)), self.sizes)[order]
-        self.terms, self.starts = np.unique(prints[order], return_index=True)
-        self.ends = np.append(self.starts[1:], len(prints))
+        self.holders = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[order]
+        prints = prints[order]
+        self.starts = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])[: len(prints)])
+        self.terms = prints[self.starts]
 
     def similar(self, query: np.ndarray, percent: int, allowed: np.ndarray) -> np.ndarray:
         """Allowed documents whose Jaccard similarity to the query reaches percent."""
@@ -70,7 +71,8 @@ class InvertedLists:
         at = at[self.terms[at] == query]
         if len(at) < needed:
             return np.zeros(0, np.int64)
-        starts, lengths = self.starts[at], self.ends[at] - self.starts[at]
+        starts = self.starts[at]
+        lengths = np.where(at + 1 < len(self.starts), self.starts[np.minimum(at + 1, len(self.starts) - 1)], len(self.holders)) - starts
         order = np.argsort(lengths)
         long_lists = int(min(needed - 1, needed / (LONG_LIST_WEIGHT * np.log2(lengths.max() + 1) * 100 + 1)))
         short, long = order[: len(order) - long_lists], order[len(order) - long_lists :]
@@ -80,7 +82,7 @@ class InvertedLists:
         found = np.flatnonzero((merged >= needed - long_lists) & allowed)
         counts = merged[found]
         for k in long:
-            counts = counts + exchange.among(found, self.holders[starts[k] : starts[k] + lengths[k]])
+            counts = counts + exchange.among(found.astype(np.int32), self.holders[starts[k] : starts[k] + lengths[k]])
         return found[(100 + percent) * counts >= percent * (len(query) + self.sizes[found])]
 
 
@@ -142,8 +144,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 75, id_column
 
     def profile(table: pa.Table, answers: pa.Table) -> pa.Table:
         elsewhere, held = exchange.answers_of(answers, np.uint32), list(sets_of(table))
-        distinct, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x for _, x in held)]), return_counts=True)
-        here = distinct[times > 1]
+        here = held_twice([x for _, x in held])
 
         def may_link(own: np.ndarray) -> bool:
             shared = exchange.among(own.astype(np.uint32), elsewhere) | exchange.among(own, here)
@@ -169,6 +170,13 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 75, id_column
     return result.select(restored[0].alias(id_column), "n_shingles", restored[1].alias("component_id"))
 
 
+def held_twice(sets: list[np.ndarray]) -> np.ndarray:
+    """Shingles of more than one of the sets, in ascending order."""
+    ordered = np.concatenate([np.zeros(0, np.uint64), *sets])
+    ordered.sort()
+    return np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+
+
 def held_by_several(prints: np.ndarray, _labels: np.ndarray | None) -> np.ndarray:
     """Entries that more than one block has posted."""
     ordered = np.sort(prints)
