@@ -27,20 +27,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_identified(docs, train(docs))
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """A key that tells rows apart even when they share an id or have none; only equal rows share it."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and every document without one.
 
-    Rows that repeat an id, or have none, count as one document.
+    Only texts decide what is a copy: rows that share an id, or have none, all
+    stay unless their texts are near copies. Texts without words have no copies.
     """
-    kept = jaccard_groups(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    keyed = with_row_key(docs)
+    groups = jaccard_groups(keyed, id_column="row_key").dropDuplicates(["row_key"])
+    named = groups.join(keyed.select("row_key", "doc_id").dropDuplicates(["row_key"]), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = named.groupBy("component_id").agg(first.alias("row_key"), F.max("n_shingles").alias("n_shingles"))
+    # Equal rows share a key and one of them stays; without words, each counts as a row of its own.
+    copy = F.when(F.col("n_shingles") > 0, F.lit(-1)).otherwise(F.monotonically_increasing_id())
+    return keyed.join(kept, "row_key").withColumn("copy", copy).dropDuplicates(["row_key", "copy"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = find_benchmark_passages(positional_index(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    hit = found.where("n_hit > 0").select(F.col("id").alias("hit_id"))
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
+    """Drop documents that hold a passage of a benchmark item; others that share their id stay."""
+    keyed = with_row_key(docs)
+    found = find_benchmark_passages(positional_index(keyed, id_column="row_key"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    hit = found.where("n_hit > 0").select(F.col("id").alias("row_key"))
+    return keyed.join(hit, "row_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,23 @@ def test_each_stage_takes_effect(spark, folder):
     assert rows[203].text.endswith("token = [SECRET]") and rows[203].n_chars == len(rows[203].text)
 
 
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_texts(spark, folder):
+    rng = random.Random(5)
+    prose = lambda: " ".join(rng.choice(["ka", "lomi", "tu", "milo", "kalo", "mika"]) + rng.choice("abcdefgh") for _ in range(60))
+    first, *others = (prose() for _ in range(7))
+    passage = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    rows = [(1, first), (None, first), (None, others[0]), (None, others[1]), (7, others[2]), (7, others[3]), (8, others[4]), (8, others[4]), (9, ""), (9, ""), (None, None)]
+    table = lambda rows: spark.createDataFrame([(*x, "aa", "s1", len(x[1] or "")) for x in rows], SCHEMA)
+    got = corpus_pipeline.keep_one_of_each_group(spark, table(rows), folder).collect()
+    order = lambda rows: sorted(rows, key=str)
+    assert order((x.doc_id, x.text) for x in got) == order([rows[0], *rows[2:7], *rows[8:]])
+
+    clean = [(None, others[0]), (7, others[1])]
+    marked = [(None, f"{others[2]} {passage}"), (7, f"{others[3]} {passage}")]
+    got = corpus_pipeline.drop_contaminated(spark, table(clean + marked), folder).collect()
+    assert order((x.doc_id, x.text) for x in got) == order(clean)
+
+
 def test_run_packs_what_is_left(spark, folder):
     assert {x.doc_id for x in corpus_pipeline.run(spark, folder).select("doc_id").distinct().collect()} == {*range(120), 203}
 
