@@ -76,7 +76,7 @@ def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Credential findings of every document, with how many of them only one source holds."""
+    """Credential findings of every document, with how many of them are no copied examples."""
     found = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
     def count(test: str):

@@ -4,8 +4,10 @@ A pattern can't tell a live credential from a documentation example, but the
 corpus can: an example is copied into many repositories by many owners, while
 a real key stays with its owner. Every candidate value is hashed, and the
 distinct repositories and owners of each hash are counted over the whole
-corpus. Unlabelled random-looking strings, too weak a sign alone, become
-findings when one owner alone holds them.
+corpus. A real key also gets about, with a copied passage or between teams, so
+only a value that many owners hold counts as an example. Unlabelled
+random-looking strings, too weak a sign alone, are findings unless that many
+hold them.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ PATTERNS = {
 SECRET_GROUP = {"assign": 2}
 LEAST_LENGTH = {"assign": 12, "access": 18, "hex": 16, "owned": 20}
 LEAST_BITS = 3.5
+#: A value that more owners hold is a copied example.
+MOST_OWNERS = 10
 FINDING = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("secret_start", pa.int64()), ("value_hash", pa.string())])
 FINDINGS_DDL = "array<struct<kind:string,start:bigint,end:bigint,secret_start:bigint,value_hash:string>>"
 
@@ -72,14 +76,14 @@ def find_secrets(
     text_column: str = "text",
     repository_column: str = "source",
     owner_column: str | None = None,
-    most_owners: int = 1,
+    most_owners: int = MOST_OWNERS,
 ) -> DataFrame:
     """Credential findings of each document, with the reach of each value in the corpus.
 
     Returns one row per input row: id, row_key, and findings (kind, start, end,
     secret_start, value_hash, repositories, owners, live), ordered by start
     and then kind; positions are code points. live means that at most
-    `most_owners` owners and repositories hold the value. Findings of the kinds
+    `most_owners` owners hold the value, in any number of repositories. Findings of the kinds
     assign, access and hex are always kept; those of the kind owned only while
     live. Null and empty texts have no findings. A null repository or owner
     counts as one of its own. Without an owner column each repository is its
@@ -104,7 +108,7 @@ def find_secrets(
         exploded.distinct()
         .withColumn("value_hash", F.col("finding.value_hash"))
         .join(reach, "value_hash")
-        .withColumn("live", F.greatest("repositories", "owners") <= most_owners)
+        .withColumn("live", F.col("owners") <= most_owners)
         .where("live OR finding.kind <> 'owned'")
     )
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("finding.kind"))
