@@ -125,10 +125,12 @@ def repeated_earlier(text: np.ndarray, usable: np.ndarray, length: int) -> np.nd
 
 
 def least_grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of all strings of `length` bytes inside one text, the least k-gram of each, and whether it stands there twice."""
+    """Starts of all strings of `length` bytes inside one text, the least k-gram of each, and whether it
+    stands at two places of the string and the next one with the same least k-gram."""
     gram = min(GRAM, length)
     starts = np.arange(max(0, len(data) - gram + 1))
-    level = span_fingerprints(BYTE_VALUES[data], starts, starts + gram), np.zeros(len(starts), bool)
+    prints = span_fingerprints(BYTE_VALUES[data], starts, starts + gram)
+    level = prints, np.zeros(len(starts), bool)
 
     def joined(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], step: int) -> tuple[np.ndarray, np.ndarray]:
         """Least of two neighbouring stretches, the second `step` places on."""
@@ -145,7 +147,10 @@ def least_grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
         level, width = joined(level, level, width), 2 * width
     starts = np.arange(len(found[0]))
     inside = offsets[np.searchsorted(offsets, starts, side="right")] - starts >= length if len(starts) else np.zeros(0, bool)
-    return starts[inside], found[0][inside], found[1][inside]
+    starts, least, twice = starts[inside], found[0][inside], found[1][inside]
+    # The next string lacks the first k-gram of this one. If that was the least, an equal one has come in at the end.
+    twice[:-1] |= (prints[starts[:-1]] == least[:-1]) & (least[1:] == least[:-1]) & (starts[1:] == starts[:-1] + 1)
+    return starts, least, twice
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -165,7 +170,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str =
 
     def contexts(table: pa.Table):
         """For each chunk: bytes, offsets, ids; and row, start, end, least k-gram and fingerprint of
-        its contexts, and whether the k-gram stands twice in a string of the context.
+        its contexts, and whether the k-gram stands at two places of the context.
 
         The order of rows is the same each time, so a row's number identifies it.
         """

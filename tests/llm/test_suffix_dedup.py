@@ -44,5 +44,14 @@ def test_removed_strings_equal_a_direct_scan(spark):
     assert all(x.n_removed == sum(y.end - y.start for y in x.spans) for x in got)
 
 
+def test_lines_repeated_at_any_distance(spark):
+    rng = random.Random(4)
+    line = lambda n: "".join(rng.choice("abcdefghijklmnop ") for _ in range(n - 1)) + "\n"
+    rows = [(k, line(k) * 4 + "end", None) for k in range(60, 111)] + [(200, line(69) * 4, None)]
+    got = remove_repeated_strings(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {x.doc_id: (x.n_bytes, x.n_removed, bytes(x.kept)) for x in got} == expected(rows, 100)
+    assert next(x.n_removed for x in got if x.doc_id == 200) == 3 * 69
+
+
 def test_empty_table(spark):
     assert remove_repeated_strings(spark.createDataFrame([], SCHEMA)).collect() == []
