@@ -5,7 +5,8 @@ words. The models of all languages share one table per n-gram length: hashes
 in ascending order, and beside each hash one weight per language, so a single
 binary search serves every language. A text goes to the language with the
 lowest cross-entropy per character. It is rejected when it fits that language
-no better than texts of the other languages do.
+clearly worse than the language's own texts of that length do, so a text in a
+language that was not learned doesn't pass as the nearest known one.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ ALPHABET_SIZE = 256
 SAMPLE_CHARACTERS = 2_000_000
 SHARPNESS = 40.0
 UNDETERMINED = "und"
+#: Limits are learned for texts of 1, 2, 4, 8 and 16 characters, each from so many pieces at least. The last holds
+#: for all longer texts: those vary by passages unlike the rest, which more length does not even out.
+LENGTHS = 5
+LEAST_PIECES = 50
 RESULT = "id bigint, language string, score double, cross_entropy double, accepted boolean"
 
 
@@ -82,7 +87,7 @@ class LanguageModels:
 
     def __init__(self, words: dict[str, tuple[list[str], np.ndarray]]):
         self.languages = sorted(words)
-        self.limits = np.full(len(self.languages), np.inf)
+        self.limits = np.full((len(self.languages), LENGTHS), np.inf)
         counted = [self._counts(*words[x]) for x in self.languages]
         self.tables = [self._tables([x[size] for x in counted]) for size in range(ORDER)] if counted else []
 
@@ -132,23 +137,51 @@ class LanguageModels:
             chance[seen] += table.kept[np.searchsorted(table.grams, gram[seen])]
         return np.add.reduceat(-np.log(chance), np.cumsum(end - start + 1) - (end - start + 1)) if len(start) else chance
 
-    def cross_entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Nats per character of each text under each language, and the number of characters; distinct words are scored once."""
+    def costs(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Nats of each word under each language, characters of each word, and the first word of each text; distinct words are scored once."""
         codes, start, end, bounds = find_letters(texts)
         _, one_each, place = np.unique(span_fingerprints(mix(codes.astype(np.uint64)), start, end), return_index=True, return_inverse=True)
         cost = self.surprise(codes, start[one_each], end[one_each])[place] if len(start) else np.zeros((0, len(self.languages)))
+        return cost, end - start + 1, bounds
+
+    def cross_entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Nats per character of each text under each language, and the number of characters."""
+        cost, size, bounds = self.costs(texts)
         sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(cost, axis=0)])
-        sizes = np.concatenate([[0], np.cumsum(end - start + 1)])
+        sizes = np.concatenate([[0], np.cumsum(size)])
         length = sizes[bounds[1:]] - sizes[bounds[:-1]]
         return (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(length, 1)[:, None], length
 
     def calibrate(self, texts: list[str], labels: list[str]) -> None:
-        """Learn how badly texts of other languages fit each language; without such texts nothing is rejected."""
-        entropy, length = self.cross_entropies(texts)
-        own = np.searchsorted(self.languages, labels)
-        for language in range(len(self.languages)):
-            foreign = entropy[(own != language) & (length > 0), language]
-            self.limits[language] = np.median(foreign) if len(foreign) else np.inf
+        """Learn how badly a language's own texts fit it, by length, from texts that the models have not seen.
+
+        The texts are cut into pieces of each length. The limit lies twice as
+        far above the median as 99 % of the pieces reach. Lengths with too few
+        pieces take the limit of the next shorter one, and languages with too
+        few words the loosest of the others; without any, nothing is rejected.
+        """
+        learned = np.full_like(self.limits, np.nan)
+        for language, name in enumerate(self.languages):
+            cost, size, bounds = self.costs([x for x, label in zip(texts, labels, strict=True) if label == name])
+            before = np.cumsum(size) - size
+            text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            place = before - before[bounds[text]]
+            for step in range(LENGTHS):
+                piece = place >> step
+                first = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (text[1:] != text[:-1]))[: len(piece)])
+                length = np.add.reduceat(size, first) if len(first) else size
+                fit = np.add.reduceat(cost[:, language], first)[length >= 1 << step] / length[length >= 1 << step] if len(first) else length
+                if len(fit) < LEAST_PIECES:
+                    learned[language, step:] = learned[language, step - 1] if step else np.nan
+                    break
+                middle, high = np.quantile(fit, [0.5, 0.99])
+                learned[language, step] = 2 * high - middle
+        loosest = np.where(np.isnan(learned), -np.inf, learned).max(axis=0, initial=-np.inf)
+        self.limits = np.where(np.isnan(learned), np.where(np.isinf(loosest), np.inf, loosest), learned)
+
+    def limit(self, language: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Highest accepted cross-entropy of texts of these languages and numbers of characters."""
+        return self.limits[language, np.minimum(np.log2(np.maximum(length, 1)).astype(np.int64), LENGTHS - 1)]
 
 
 def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", sample_characters: int = SAMPLE_CHARACTERS) -> LanguageModels:
@@ -196,7 +229,7 @@ def _judge(own: LanguageModels, texts: list[str | None]) -> dict[str, pa.Array]:
         least = entropy.min(axis=1)
         lowest = np.where(length > 0, least, np.nan)
         scores = np.where(length > 0, 1 / np.exp(SHARPNESS * (least[:, None] - entropy)).sum(axis=1), 0.0)
-        accepted = (length > 0) & (least <= own.limits[best])
+        accepted = (length > 0) & (least <= own.limit(best, length))
         names = [own.languages[k] if n else UNDETERMINED for k, n in zip(best, length, strict=True)]
     return {"language": pa.array(names, pa.string()), "score": pa.array(scores), "cross_entropy": pa.array(lowest, from_pandas=True), "accepted": pa.array(accepted)}
 

@@ -10,7 +10,7 @@ import numpy as np
 
 from cumulus.llm.language_id import ALPHABET_SIZE, DISCOUNT, ORDER, LanguageModels, find_letters, identify, train
 
-SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "é"], "bb": ["str", "ug", "ent", "ich", "ü"], "cc": ["qua", "zio", "ne", "del", "ñ"]}
+SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "é"], "bb": ["str", "ug", "ent", "ich", "ü"], "cc": ["qua", "zio", "ne", "del", "ñ"], "dd": ["kla", "tin", "mer", "lo", "est"]}
 SCHEMA = "doc_id bigint, text string, lang string, language string"
 
 
@@ -63,6 +63,16 @@ def test_accuracy_on_held_out_texts_and_rejection(spark):
     assert not got[903].accepted and got[None].language == rows[0][2]
 
 
+def test_a_language_that_was_not_learned_is_rejected(spark):
+    rng = random.Random(2)
+    rows = [(k, prose(rng, x, rng.choice([50, 200])), x, None) for k, x in enumerate(["aa", "bb", "cc", "dd"] * 60)]
+    for left_out in SYLLABLES:
+        models = train(spark.createDataFrame([x for x in rows[:160] if x[2] != left_out], SCHEMA))
+        got = identify(spark.createDataFrame(rows[160:], SCHEMA), models).collect()
+        accepted = {x: [y.accepted for y in got if rows[y.doc_id][2] == x] for x in SYLLABLES}
+        assert sum(accepted.pop(left_out)) <= 1 and all(all(x) for x in accepted.values())
+
+
 def test_empty_tables(spark):
     models = train(spark.createDataFrame([(1, "abc", None, None)], SCHEMA))
     assert [x.language for x in identify(spark.createDataFrame([(1, "abc", "aa", None)], SCHEMA), models).collect()] == ["und"]
