@@ -3,14 +3,17 @@
 A notice is compared with its template by patience alignment: words that are
 unique in both are anchors, the longest increasing run of anchors is kept, and
 the gaps between them are aligned the same way. The share of template words
-aligned is the coverage.
+aligned is the coverage. Similar licenses differ in a few words only, so these
+must be aligned whatever the coverage.
 """
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +23,11 @@ from pyspark.sql import functions as F
 from cumulus.llm.exchange import LAST_ID, among
 from cumulus.llm.text import ALPHANUMERIC_FOLDED, find_words, in_chunks
 
-#: Short notices and opening terms of common licenses.
-TEMPLATES = {
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT notice": "Released under the MIT License.",
-    "MIT terms": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "ISC terms": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "BSD terms": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "GPL-3.0 terms": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "Apache-2.0 terms": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-}
-SEED_WORDS = 2
+#: Whole license texts and their usual notices, each with the phrases that tell it from similar ones. The first word
+#: of the first phrase is rare in other texts.
+TEMPLATES = "license_templates.jsonl"
+#: Versions and variants: a notice that holds one more than its template names another license.
+VARIANTS = "1 2 3 4 5 nc sa nd noncommercial sharealike noderivatives noderivs lesser library affero"
 LICENSE = pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("coverage", pa.float64())])
 RESULT_DDL = "id bigint, licenses array<struct<license:string,start:bigint,end:bigint,coverage:double>>"
 
@@ -80,24 +75,45 @@ def align(text: list, template: list) -> list[tuple[int, int]]:
     return sorted(aligned)
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, least_coverage: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """License notices of each document.
+def known_templates() -> list[dict]:
+    """The template table of this package: license, text and distinguishing phrases."""
+    return [json.loads(x) for x in files("cumulus.llm").joinpath(TEMPLATES).read_text("utf-8").splitlines()]
+
+
+def find_licenses(docs: DataFrame, templates: list[dict] | None = None, least_coverage: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """License texts and notices of each document.
 
     Returns one row per input row: id and licenses (license, start and end as
     word positions, coverage), by start and then license. Every place where
-    two neighbouring words of a template occur is aligned with it; a notice
-    counts from `least_coverage` of the template's words. Words are compared
-    without case and punctuation. Null and empty texts have none. Rows that
-    repeat an id are scanned each. Other columns are ignored.
+    the first distinguishing word of a template occurs is aligned with the
+    whole template. It counts from `least_coverage` of the template's words, if
+    each distinguishing phrase is aligned too; of overlapping ones the one with
+    the most aligned words stays. Words are compared without case and
+    punctuation. Null and empty texts have none. Rows that repeat an id are
+    scanned each. Other columns are ignored.
     """
-    names = sorted(templates if templates is not None else TEMPLATES)
-    wanted = find_words(pa.array([(templates if templates is not None else TEMPLATES)[x] for x in names], pa.string()), ALPHANUMERIC_FOLDED)
-    forms = [wanted.prints[a:b].tolist() for a, b in zip(wanted.bounds[:-1], wanted.bounds[1:], strict=True)]
-    first, prints = wanted.windows(SEED_WORDS)
-    owner = wanted.text_of()[first]
-    places = first - wanted.bounds[owner]
-    order = np.argsort(prints, kind="stable")
-    prints, owner, places = prints[order], owner[order], places[order]
+    table = known_templates() if templates is None else templates
+
+    def prints_of(texts: list[str]) -> list[list[int]]:
+        words = find_words(pa.array(texts, pa.string()), ALPHANUMERIC_FOLDED)
+        return [words.prints[a:b].tolist() for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+
+    names, forms = [x["license"] for x in table], prints_of([x["text"] for x in table])
+    phrases = [prints_of(x["distinguishing"]) for x in table]
+    variants = set(prints_of([VARIANTS])[0])
+    # Where each phrase stands in its template.
+    stands = [[[k for k in range(len(form)) if form[k : k + len(x)] == x] for x in own] for form, own in zip(forms, phrases, strict=True)]
+    seeds_of = sorted((own[0][0], form, place) for form, own in enumerate(phrases) for place, x in enumerate(forms[form]) if x == own[0][0])
+    prints = np.array([x[0] for x in seeds_of], np.uint64)
+    owner, places = (np.array([x[k] for x in seeds_of], np.int64) for k in (1, 2))
+
+    def is_named(words: list, form: int, pairs: list[tuple[int, int]]) -> bool:
+        """Whether what tells this license from others is aligned, and no variant stands between."""
+        held = {y for _, y in pairs}
+        if not all(any(held.issuperset(range(k, k + len(x))) for k in at) for x, at in zip(phrases[form], stands[form], strict=True)):
+            return False
+        aligned = {x for x, _ in pairs}
+        return not names[form].endswith("notice") or not any(words[k] in variants and k not in aligned for k in range(pairs[0][0], pairs[-1][0]))
 
     def notices(words: list, low: int, high: int, seeds: list[tuple[int, int]]) -> list[dict]:
         """seeds: template and the word where it would begin, ascending."""
@@ -108,19 +124,32 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
             if begin < done.get(form, -length):
                 continue
             a, b = max(low, begin - slack), min(high, begin + length + slack)
-            pairs = align(words[a:b], forms[form])
+            if b - a < least_coverage * length:
+                continue
+            near = words[a:b]
+            pairs = align(near, forms[form])
             if len(pairs) >= least_coverage * length:
+                # The seed may belong elsewhere in the template; the alignment tells where the whole of it lies.
+                (x, y), (u, v) = pairs[0], pairs[-1]
+                a, b = max(low, a + x - y - slack), min(high, a + u + length - v + slack)
+                near = words[a:b]
+                pairs = align(near, forms[form])
+            if len(pairs) >= least_coverage * length and is_named(near, form, pairs):
                 start, end = a + pairs[0][0], a + pairs[-1][0] + 1
                 done[form] = end
-                found.append({"license": names[form], "start": start - low, "end": end - low, "coverage": len(pairs) / length})
-        return sorted(found, key=lambda x: (x["start"], x["license"]))
+                found.append((len(pairs), {"license": names[form], "start": start - low, "end": end - low, "coverage": len(pairs) / length}))
+        kept: list[dict] = []
+        for _, x in sorted(found, key=lambda x: (-x[0], -x[1]["coverage"], x[1]["license"])):
+            if all(x["end"] <= y["start"] or y["end"] <= x["start"] for y in kept):
+                kept.append(x)
+        return sorted(kept, key=lambda x: (x["start"], x["license"]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in in_chunks(batch):
                 words = find_words(chunk["text"], ALPHANUMERIC_FOLDED)
-                at, seen = words.windows(SEED_WORDS)
-                at, seen = at[among(seen, prints)], seen[among(seen, prints)]
+                at = np.flatnonzero(among(words.prints, prints))
+                seen = words.prints[at]
                 low, high = np.searchsorted(prints, seen), np.searchsorted(prints, seen, side="right")
                 text = np.searchsorted(words.bounds, at, side="right") - 1
                 seeds: dict[int, set] = {}

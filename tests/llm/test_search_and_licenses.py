@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from cumulus.llm.license_scan import align, find_licenses, longest_increasing
+from cumulus.llm.license_scan import align, find_licenses, known_templates, longest_increasing
 from cumulus.llm.permutation_index import nearest_by_inner_product
 
 VECTORS = "vec_id bigint, embedding array<float>, near int"
@@ -60,3 +60,19 @@ def test_notices(spark):
     one = ("MIT notice", 0, 5, 1.0)
     assert got == [(0, [one]), (1, [("MIT notice", 5, 10, 1.0), ("MIT notice", 11, 16, 1.0)]), (2, [("GPL-3.0 notice", 0, 15, 1.0)]), (3, []), (4, []), (5, []), (6, [one]), (6, [one])]
     assert find_licenses(spark.createDataFrame([], TEXTS)).collect() == []
+
+
+def test_licenses_are_told_apart(spark):
+    cases = {
+        "Licensed under CC BY 4.0": ["CC-BY-4.0 notice"],
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0 notice"],
+        "Licensed under CC BY-NC 3.0": [],
+        "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0 notice"],
+        "This work is licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0 notice"],
+        "Released under the Foo License": [],
+        "Licensed under the Eclipse Public License, Version 2.0": [],
+    }
+    cases |= {f"Some words before. {x['text']} And after.": [x["license"]] for x in known_templates()}
+    rows = [(k, x, None) for k, x in enumerate(cases)]
+    got = {x.doc_id: [y.license for y in x.licenses] for x in find_licenses(spark.createDataFrame(rows, TEXTS)).collect()}
+    assert [got[k] for k in range(len(rows))] == list(cases.values())
