@@ -3,8 +3,8 @@
 A window is a run of consecutive words. Nearly all windows of a corpus occur
 once, so counting each exactly would shuffle the whole corpus several times
 over. A count-min sketch of all windows comes first: every block of documents
-touches the cells of its distinct windows, the partial sketches are merged
-cell by cell, and the estimate never falls below the true number of blocks.
+sends short hashes of its distinct windows, the shard that owns them counts
+them in the cells of its sketch, and the estimate never falls below the true number of blocks.
 Only windows estimated as repeated are then grouped exactly. The sketch is cut
 into shards by fingerprint and grows with the corpus, so its error rate stays
 the same at every size.

@@ -9,7 +9,7 @@ meet.
 
 A shard's suffix array is built by induced sorting. Suffixes are classified
 as smaller or larger than their successor; the leftmost smaller ones are
-sorted first, recursively by the ranks of the ones that follow, and they induce
+sorted first, by the ranks of ever longer runs of them, and they induce
 the order of all others in two linear passes over the character buckets.
 """
 
@@ -104,9 +104,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def repeated_earlier(text: np.ndarray, usable: np.ndarray, length: int) -> np.ndarray:
     """Mask of the usable places whose `length` values also stand at an earlier usable place.
 
-    Neighbours in the suffix array share their longest common prefix; it is
-    tested in text order, and chains of neighbours that share `length` values
-    are the classes of equal strings.
+    Equal strings are neighbours in the suffix array. Fingerprints of `length`
+    values tell which neighbours are equal, and chains of them are the classes.
     """
     array = suffix_array(text)
     previous = np.full(len(text), -1)
