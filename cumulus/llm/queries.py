@@ -19,12 +19,14 @@ from cumulus.llm.jaccard_join import jaccard_groups
 from cumulus.llm.language_id import identify, train
 from cumulus.llm.license_scan import find_licenses
 from cumulus.llm.packing import pack_examples
+from cumulus.llm.periodic_runs import collapse_periodic_runs
 from cumulus.llm.permutation_index import nearest_by_inner_product
+from cumulus.llm.quality_rules import COUNTS, first_rule, learn_from_labels, text_counts, with_features
 from cumulus.llm.secret_scan import find_secrets
 from cumulus.llm.substring_dedup import remove_repeated_passages
 from cumulus.llm.suffix_dedup import remove_repeated_strings
 from cumulus.llm.token_files import read_token_files, write_token_files
-from cumulus.sources.tables import ensure_checkpoint_dir, unique_name
+from cumulus.sources.tables import checkpointed, ensure_checkpoint_dir, unique_name
 
 
 def tokenizer_file(name: str) -> str:
@@ -125,3 +127,32 @@ def repeated_strings_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents without the 100-byte strings that stand earlier in the corpus."""
     cut = remove_repeated_strings(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The longest loop of every document, with checksums of all loops and of the text without their repeats."""
+    found = collapse_periodic_runs(docs)
+    longest = F.expr("element_at(array_sort(transform(runs, x -> struct(-x.length AS rank, x.start AS start, x.period AS period, x.length AS length))), 1)")
+    listed = F.expr("array_join(transform(runs, x -> concat(x.start, ',', x.length, ',', x.period, '\n')), '')")
+    rows = found.withColumn("longest", F.when(F.size("runs") > 0, longest))
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *(F.col(f"longest.{x}").alias(x) for x in ("start", "length", "period")),
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+#: Texts of so few words, or with so many repeated ones, are dropped whatever the learned rules say.
+BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents to keep, by fixed limits and then by rules learned from the labelled ones."""
+    counts = checkpointed(text_counts(spark.read.parquet(f"{sf_dir}/documents.parquet")))
+    judged = counts.withColumn("base_failed", F.expr(BASE_FAILED))
+    rules = learn_from_labels(judged.where("NOT base_failed"), spark.read.parquet(f"{sf_dir}/labels.parquet"), F.col("quality") == 0)
+    found = with_features(judged).withColumn("rule", first_rule(rules))
+    return found.select("doc_id", *COUNTS[:5], "base_failed", F.expr("NOT base_failed AND rule IS NULL").alias("kept"), F.expr("IF(base_failed, NULL, rule)").alias("rule"))
