@@ -89,6 +89,24 @@ def clean_reports() -> str:
     )
 
 
+def latest_reports() -> str:
+    """Per region and day the latest published report, typed, with a valid date."""
+    return (
+        f"(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY country_region, province_state, observation_date "
+        f"ORDER BY published DESC NULLS LAST, sno DESC) AS rn FROM {typed_reports()}) WHERE rn = 1)"
+    )
+
+
+def typed_reports() -> str:
+    """All reports with a valid date, with publication time and serial number."""
+    return (
+        f"(SELECT country_region, province_state, {report_date('observation_date')} AS observation_date, "
+        f"{update_time('last_update')} AS published, sno, {count_value('confirmed')} AS confirmed, "
+        f"{count_value('deaths')} AS deaths, {count_value('recovered')} AS recovered FROM daily_reports "
+        f"WHERE {report_date('observation_date')} IS NOT NULL)"
+    )
+
+
 def daily_table() -> str:
     """The daily table: counters summed per country and date."""
     return (

@@ -7,9 +7,15 @@ import os
 import pytest
 from compare import assert_same_rows
 
-from cumulus.plans import daily, feeds, latitude, mortality, quality, seasons, weekly
+from cumulus.plans import areas, daily, feeds, history, latitude, mortality, names, quality, seasons, waves, weekly
 
 REPORTS = {
+    "region_daily_panel": (waves.region_daily_panel, waves.REGION_DAILY_PANEL_SQL),
+    "wave_peaks": (waves.wave_peaks, waves.WAVE_PEAKS_SQL),
+    "growth_rates": (waves.growth_rates, waves.GROWTH_RATES_SQL),
+    "country_name_repairs": (names.country_name_repairs, names.COUNTRY_NAME_REPAIRS_SQL),
+    "area_incidence": (areas.area_incidence, areas.AREA_INCIDENCE_SQL),
+    "table_as_published": (history.table_as_published, history.TABLE_AS_PUBLISHED_SQL),
     "daily_rollup": (daily.daily_rollup, daily.DAILY_ROLLUP_SQL),
     "province_daily_rollup": (daily.province_daily_rollup, daily.PROVINCE_DAILY_ROLLUP_SQL),
     "daily_rollup_latest": (daily.daily_rollup_latest, daily.DAILY_ROLLUP_LATEST_SQL),
