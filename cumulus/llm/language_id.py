@@ -4,9 +4,10 @@ Each language has an interpolated Kneser-Ney model over the characters of its
 words. The models of all languages share one table per n-gram length: hashes
 in ascending order, and beside each hash one weight per language, so a single
 binary search serves every language. A text goes to the language with the
-lowest cross-entropy per character. It is rejected when it fits that language
-clearly worse than the language's own texts of that length do, so a text in a
-language that was not learned doesn't pass as the nearest known one.
+lowest cross-entropy per character. It is rejected when more than half of it
+fits that language clearly worse than the language's own texts do, so a text in
+a language that was not learned doesn't pass as the nearest known one, while a
+passage unlike the rest, such as a credential, rejects no text.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ UNDETERMINED = "und"
 #: for all longer texts: those vary by passages unlike the rest, which more length does not even out.
 LENGTHS = 5
 LEAST_PIECES = 50
+#: A text is rejected when more of it fits its language badly. A credential or a list of names in a short text stays below.
+MOST_FOREIGN = 0.5
 RESULT = "id bigint, language string, score double, cross_entropy double, accepted boolean"
 
 
@@ -72,6 +75,15 @@ def grams(line: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, n
     return span_fingerprints(values, at - size + 1, at + 1), span_fingerprints(values, at - size + 1, at)
 
 
+def cut_pieces(size: np.ndarray, bounds: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts cut between words into pieces of about 2 ** step characters: the first word and the text of each piece."""
+    before = np.cumsum(size) - size
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    piece = (before - before[bounds[text]]) >> step
+    first = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (text[1:] != text[:-1]))[: len(piece)])
+    return first, text[first]
+
+
 @dataclass
 class Tables:
     """For one n-gram length: sorted hashes with the share kept by each n-gram, and by each context for shorter ones."""
@@ -144,9 +156,8 @@ class LanguageModels:
         cost = self.surprise(codes, start[one_each], end[one_each])[place] if len(start) else np.zeros((0, len(self.languages)))
         return cost, end - start + 1, bounds
 
-    def cross_entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def cross_entropies(self, cost: np.ndarray, size: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character of each text under each language, and the number of characters."""
-        cost, size, bounds = self.costs(texts)
         sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(cost, axis=0)])
         sizes = np.concatenate([[0], np.cumsum(size)])
         length = sizes[bounds[1:]] - sizes[bounds[:-1]]
@@ -163,12 +174,8 @@ class LanguageModels:
         learned = np.full_like(self.limits, np.nan)
         for language, name in enumerate(self.languages):
             cost, size, bounds = self.costs([x for x, label in zip(texts, labels, strict=True) if label == name])
-            before = np.cumsum(size) - size
-            text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            place = before - before[bounds[text]]
             for step in range(LENGTHS):
-                piece = place >> step
-                first = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (text[1:] != text[:-1]))[: len(piece)])
+                first, _ = cut_pieces(size, bounds, step)
                 length = np.add.reduceat(size, first) if len(first) else size
                 fit = np.add.reduceat(cost[:, language], first)[length >= 1 << step] / length[length >= 1 << step] if len(first) else length
                 if len(fit) < LEAST_PIECES:
@@ -179,6 +186,16 @@ class LanguageModels:
         loosest = np.where(np.isnan(learned), -np.inf, learned).max(axis=0, initial=-np.inf)
         self.limits = np.where(np.isnan(learned), np.where(np.isinf(loosest), np.inf, loosest), learned)
 
+    def foreign_share(self, cost: np.ndarray, size: np.ndarray, bounds: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """Share of each text's characters in pieces that fit its language worse than the language's own do."""
+        first, text = cut_pieces(size, bounds, LENGTHS - 1)
+        if not len(first):
+            return np.zeros(len(language))
+        own = cost[np.arange(len(cost)), np.repeat(language, np.diff(bounds))]
+        length = np.add.reduceat(size, first)
+        foreign = np.add.reduceat(own, first) / length > self.limit(language[text], length)
+        return np.bincount(text, length * foreign, len(language)) / np.maximum(np.bincount(text, length, len(language)), 1)
+
     def limit(self, language: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Highest accepted cross-entropy of texts of these languages and numbers of characters."""
         return self.limits[language, np.minimum(np.log2(np.maximum(length, 1)).astype(np.int64), LENGTHS - 1)]
@@ -224,12 +241,13 @@ def _judge(own: LanguageModels, texts: list[str | None]) -> dict[str, pa.Array]:
     names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
     lowest, accepted = np.full(len(texts), np.nan), np.zeros(len(texts), bool)
     if own.languages:
-        entropy, length = own.cross_entropies(texts)
+        costs = own.costs(texts)
+        entropy, length = own.cross_entropies(*costs)
         best = entropy.argmin(axis=1)
         least = entropy.min(axis=1)
         lowest = np.where(length > 0, least, np.nan)
         scores = np.where(length > 0, 1 / np.exp(SHARPNESS * (least[:, None] - entropy)).sum(axis=1), 0.0)
-        accepted = (length > 0) & (least <= own.limit(best, length))
+        accepted = (length > 0) & (own.foreign_share(*costs, best) <= MOST_FOREIGN)
         names = [own.languages[k] if n else UNDETERMINED for k, n in zip(best, length, strict=True)]
     return {"language": pa.array(names, pa.string()), "score": pa.array(scores), "cross_entropy": pa.array(lowest, from_pandas=True), "accepted": pa.array(accepted)}
 
