@@ -107,7 +107,7 @@ def pack_examples(
             for chunk in in_chunks(batch):
                 prompts = chunk["prompt"].to_pylist()
                 leading = [len(x) // 4 - 1 for x in encode(prompts)] if any(prompts) else [0] * len(prompts)
-                packer.add(list(zip(chunk["id"].to_pylist(), encode(chunk["text"].to_pylist()), leading, strict=True)))
+                packer.add(list(zip(chunk["id"].to_pylist(), encode(chunk["text"]), leading, strict=True)))
                 if pieces := list(packer.place(POOL)):
                     yield pa.RecordBatch.from_pylist(pieces, schema=PIECE)
         if pieces := list(packer.place(0)):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.exchange import LAST_ID
-from cumulus.llm.text import ANY_WORD, cover, find_words, in_chunks, mix, span_fingerprints
+from cumulus.llm.text import ANY_WORD, cover, find_words, in_chunks, mix, per_text, span_fingerprints
 
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
@@ -41,11 +41,6 @@ MOST_CONDITIONS = 4
 LEAST_PRECISION = 0.9
 
 
-def per_text(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many positions of each text are marked."""
-    return np.diff(np.concatenate([[0], np.cumsum(mask)])[offsets])
-
-
 def count_texts(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     """The COUNTS of each text."""
     words = find_words(texts, ANY_WORD)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cumulus.llm.exchange import LAST_ID
 from cumulus.llm.text import in_chunks
-from cumulus.sources.tables import checkpointed
+from cumulus.sources.tables import checkpointed, unique_name
 
 KINDS = ("assign", "access", "hex", "owned")
 PATTERNS = {
@@ -123,12 +123,13 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", id_column: str = "do
     """The documents with every live credential replaced by `mask`; copied examples and all other text stay."""
     found = find_secrets(docs, id_column, text_column, **options)
     names = docs.columns
-    live = found.select("row_key", F.filter("findings", lambda x: x["live"]).alias("live")).where("size(live) > 0").dropDuplicates(["row_key"])
+    key, spans_name = unique_name("row_key"), unique_name("live")
+    live = found.select(F.col("row_key").alias(key), F.filter("findings", lambda x: x["live"]).alias(spans_name)).where(F.size(spans_name) > 0).dropDuplicates([key])
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(batch[text_column].to_pylist(), batch["live"].to_pylist(), strict=True):
+            for text, spans in zip(batch[text_column].to_pylist(), batch[spans_name].to_pylist(), strict=True):
                 end_before, parts = 0, []
                 for span in sorted(spans or [], key=lambda x: x["secret_start"]):
                     if span["secret_start"] >= end_before:
@@ -138,5 +139,5 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", id_column: str = "do
             at = batch.schema.get_field_index(text_column)
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(names)
 
-    joined = docs.withColumn("row_key", row_key(docs, id_column, text_column)).join(live, "row_key", "left")
-    return joined.select(*names, "live").mapInArrow(replace, docs.schema)
+    joined = docs.withColumn(key, row_key(docs, id_column, text_column)).join(live, key, "left")
+    return joined.select(*names, spans_name).mapInArrow(replace, docs.schema)

@@ -8,6 +8,7 @@ some documents skips all others by metadata alone.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,10 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-STORED = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("start_in_part", pa.int64()), ("ids", pa.list_(pa.int32()))])
+STORED_DDL = "doc_id bigint, part int, start_in_part bigint, n_tokens bigint, ids array<int>"
+#: A folder inside that of the token files, which readers of the files pass over: how many ids lie before each file.
+PARTS = "_parts"
+STORED = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("start_in_part", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -44,23 +48,25 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         own, part, start = encoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
             for chunk in in_chunks(batch):
-                packed = own.encode(chunk["text"].to_pylist())
-                ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array([part] * len(chunk), pa.int32()), pa.array(start + ends[:-1], pa.int64()), ids], schema=STORED)
+                found, ends = own.encode_column(chunk["text"])
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.view(np.int32)))
+                yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array([part] * len(chunk), pa.int32()), pa.array(start + ends[:-1], pa.int64()), pa.array(np.diff(ends), pa.int64()), ids], schema=STORED)
                 start += int(ends[-1])
 
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encode, "doc_id bigint, part int, start_in_part bigint, ids array<int>").write.options(**ORC_OPTIONS).orc(path)
+    ordered.mapInArrow(encode, STORED_DDL).write.options(**ORC_OPTIONS).orc(path)
+    # One row per file, counted without reading any ids.
+    sizes = docs.sparkSession.read.schema(STORED_DDL).orc(path).groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    sizes.select("part", before.alias("before")).write.orc(posixpath.join(path, PARTS))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents: doc_id, start (ids of all documents before it) and ids.
 
-    A filter on doc_id reaches the files' metadata.
+    A filter on doc_id reaches the files' metadata, so a lookup reads only the
+    stripes that may hold the document, and a small table with a row per file.
     """
-    stored = spark.read.schema("doc_id bigint, part int, start_in_part bigint, ids array<int>").orc(path)
-    sizes = stored.groupBy("part").agg(F.max(F.col("start_in_part") + F.size("ids")).alias("size"))
-    before = sizes.select(F.col("part").alias("own_part"), (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
-    placed = stored.join(F.broadcast(before), F.col("part") == F.col("own_part"))
-    return placed.select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "ids")
+    stored = spark.read.schema(STORED_DDL).orc(path)
+    before = spark.read.schema("part int, before bigint").orc(posixpath.join(path, PARTS))
+    return stored.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "ids")

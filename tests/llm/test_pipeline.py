@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -59,6 +60,17 @@ def test_rows_that_share_an_id_or_have_none_are_judged_by_their_texts(spark, fol
     assert order((x.doc_id, x.text) for x in got) == order(clean)
 
 
+def test_columns_with_names_used_inside_stay(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    names = ["row_key", "n_shingles", "copy", "live", "id", "component_id", "block", "kept"]
+    wide = docs.select("*", *(F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names))
+    for (_, stage), left in zip(corpus_pipeline.STAGES[:-1], (124, 124, 125, 126), strict=True):
+        kept = stage(spark, wide, folder)
+        assert kept.columns == wide.columns
+        rows = kept.collect()
+        assert len(rows) == left and all(x[name] == f"{name} {x.doc_id}" for x in rows for name in names)
+
+
 def test_run_packs_what_is_left(spark, folder):
     assert {x.doc_id for x in corpus_pipeline.run(spark, folder).select("doc_id").distinct().collect()} == {*range(120), 203}
 

@@ -46,6 +46,13 @@ def test_cached_encoding_equals_direct_encoding(name):
     assert [np.frombuffer(x, np.uint32).tolist() for x in encoder(path_of(name), 1).encode(texts)] == expected
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_latin_letter(name):
+    letters = [chr(k) for k in range(0x41, 0x2B0) if chr(k).isalpha()]
+    texts = [x for c in letters for x in (c, f"{c}!", f"a{c}'s {c}", f" {c}{c}'{c}")] + ["x" * 100, None]
+    assert [np.frombuffer(x, np.uint32).tolist() for x in encoder(path_of(name), 1).encode(texts)] == [direct(name, x) for x in texts]
+
+
 def test_packing_keeps_every_token_once_and_wastes_little(spark):
     rng = random.Random(4)
     docs = [(k, " ".join(["word é"] * rng.choice([0, 1, 10, 100, 700, 3000])), None, None) for k in range(300)] + [(900, None, None, None), (901, "", None, None), (None, "x", None, None)]
