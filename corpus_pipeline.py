@@ -27,9 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_identified(docs, train(docs))
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """A key that tells rows apart even when they share an id or have none; only equal rows share it."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """A key that tells rows apart even when they share an id or have none; only equal rows share it.
+
+    Its name is made up for the run, so no column of the documents is in its way.
+    """
+    name = unique_name("row_key")
+    return docs.withColumn(name, F.xxhash64("doc_id", "text")), name
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,22 +42,24 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Only texts decide what is a copy: rows that share an id, or have none, all
     stay unless their texts are near copies. Texts without words have no copies.
     """
-    keyed = with_row_key(docs)
-    groups = jaccard_groups(keyed, id_column="row_key").dropDuplicates(["row_key"])
-    named = groups.join(keyed.select("row_key", "doc_id").dropDuplicates(["row_key"]), "row_key")
+    keyed, key = with_row_key(docs)
+    rows = keyed.select(F.col(key).alias("row_key"), "doc_id", "text")
+    groups = jaccard_groups(rows, id_column="row_key").dropDuplicates(["row_key"])
+    named = groups.join(rows.select("row_key", "doc_id").dropDuplicates(["row_key"]), "row_key")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = named.groupBy("component_id").agg(first.alias("row_key"), F.max("n_shingles").alias("n_shingles"))
+    copy = unique_name("copy")
+    kept = named.groupBy("component_id").agg(first.alias(key), F.max("n_shingles").alias(copy)).select(key, copy)
     # Equal rows share a key and one of them stays; without words, each counts as a row of its own.
-    copy = F.when(F.col("n_shingles") > 0, F.lit(-1)).otherwise(F.monotonically_increasing_id())
-    return keyed.join(kept, "row_key").withColumn("copy", copy).dropDuplicates(["row_key", "copy"]).select(docs.columns)
+    number = F.when(F.col(copy) > 0, F.lit(-1)).otherwise(F.monotonically_increasing_id())
+    return keyed.join(kept, key).withColumn(copy, number).dropDuplicates([key, copy]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item; others that share their id stay."""
-    keyed = with_row_key(docs)
-    found = find_benchmark_passages(positional_index(keyed, id_column="row_key"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    hit = found.where("n_hit > 0").select(F.col("id").alias("row_key"))
-    return keyed.join(hit, "row_key", "left_anti").select(docs.columns)
+    keyed, key = with_row_key(docs)
+    found = find_benchmark_passages(positional_index(keyed, id_column=key), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    hit = found.where("n_hit > 0").select(F.col("id").alias(key))
+    return keyed.join(hit, key, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
