@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.exchange import LAST_ID, among
-from cumulus.llm.text import in_chunks, mix, span_fingerprints
+from cumulus.llm.text import in_chunks, mix, release_buffers, span_fingerprints
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -278,6 +278,7 @@ def keep_identified(docs: DataFrame, models: LanguageModels, text_column: str =
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_buffers()
         for batch in batches:
             for chunk in in_chunks(batch, text_column):
                 yield chunk.filter(_judge(shared.value, chunk[text_column].to_pylist())["accepted"])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.exchange import LAST_ID
-from cumulus.llm.text import in_chunks
+from cumulus.llm.text import in_chunks, release_buffers
 from cumulus.llm.tokens import encoder
 
 POOL = 512
@@ -101,6 +101,7 @@ def pack_examples(
     examples = docs.select(key.alias("id"), F.col(text_column).alias("text"), (F.lit(None).cast("string") if prompt is None else prompt).alias("prompt"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_buffers()
         encode = encoder(tokenizer_path, end_id).encode
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
         for batch in batches:
