@@ -22,6 +22,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cumulus.sources.tables import checkpointed
+
 SATURDAY = 7  # dayofweek numbering: Sunday 1 ... Saturday 7
 
 WEEKLY_MEASURES = {"new_cases": "confirmed", "new_deaths": "deaths", "new_recovered": "recovered"}
@@ -71,9 +73,12 @@ def diff_exact_offset(
     window and without a join.  ``method="join"`` is the equivalent left
     self-join on (keys, date shifted by ``days``); Spark chooses its join
     strategy by the measured size of the earlier side.  ``method="broadcast"``
-    counts the earlier side first and broadcasts it only when it has at most
-    ``max_broadcast_rows`` rows, falling back to the plain join beyond that.
+    stores ``df`` in the checkpoint folder, so that it is computed once, and
+    broadcasts the earlier side only when it has at most ``max_broadcast_rows``
+    rows, falling back to the plain join beyond that.
     """
+    if method == "broadcast":
+        df = checkpointed(df)
     if method == "window":
         w = (
             Window.partitionBy(*keys)
@@ -97,7 +102,7 @@ def diff_exact_offset(
         cond = [F.col(k).eqNullSafe(F.col(f"_prev_{k}")) for k in keys] + [
             F.col(date_col) == F.col("_prev_date")
         ]
-        if method == "broadcast" and prev.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        if method == "broadcast" and df.count() <= max_broadcast_rows:
             prev = F.broadcast(prev)
         joined = df.join(prev, on=cond, how="left")
         return joined.select(

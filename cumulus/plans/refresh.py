@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.operators.increments import counter_decreases, daily_increments
-from cumulus.plans import daily, feeds, latitude, mortality, quality, seasons, weekly
+from cumulus.plans import areas, daily, feeds, latitude, mortality, names, quality, seasons, waves, weekly
 from cumulus.sources.tables import output_root, read_table, table_exists, unique_name, write_table
 
 Step = tuple[str, Callable[..., DataFrame], str]
@@ -27,6 +27,7 @@ Step = tuple[str, Callable[..., DataFrame], str]
 FROM_FEEDS = "feeds"
 FROM_DAILY = "daily_table"
 FROM_PROVINCE_DAILY = "province_daily_table"
+FROM_PANEL = "region_daily_panel"
 FROM_DAILY_AND_FEEDS = "daily_table+feeds"
 
 # After the daily table, every report table in this order.  Reports derived
@@ -71,6 +72,12 @@ REFRESH_STEPS: tuple[Step, ...] = (
     ("us_province_daily", feeds.us_province_daily, FROM_FEEDS),
     ("feed_reconciliation", feeds.reconcile_daily_with_feed, FROM_DAILY_AND_FEEDS),
     ("detail_reconciliation", feeds.detail_reconciliation, FROM_FEEDS),
+    ("region_daily_panel", waves.region_daily_panel, FROM_FEEDS),
+    ("wave_peaks", waves.panel_peaks, FROM_PANEL),
+    ("growth_rates", waves.panel_growth, FROM_PANEL),
+    ("reporting_breaks", waves.panel_levels, FROM_PANEL),
+    ("country_name_repairs", names.country_name_repairs, FROM_FEEDS),
+    ("area_incidence", areas.area_incidence, FROM_FEEDS),
 )
 
 

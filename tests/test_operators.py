@@ -10,8 +10,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from cumulus.operators.bands import band_totals
+from cumulus.operators.increments import iso_weekday
 from cumulus.operators.ranking import number_rows, rank_by_ratio
-from cumulus.operators.reshape import first_nonzero_day, range_total, weekday_deltas, wide_to_long
+from cumulus.operators.reshape import first_nonzero_day, project_by_position, range_total, weekday_deltas, wide_to_long
 from cumulus.sources.catalog import load_delimited_table
 
 
@@ -126,3 +127,10 @@ def test_csv_readers_round_trip(spark, scratch, data_dir):
     assert {t for _, t in strings.dtypes} == {"string"}
     inferred = read_csv_inferred(spark, path)
     assert dict(inferred.dtypes)["d_2020_01_22"] in ("int", "bigint", "double")
+
+
+def test_columns_by_position_and_day_numbers(spark):
+    df = spark.sql("SELECT 1 AS a, DATE'2020-01-20' AS monday, DATE'2020-01-26' AS sunday, 4 AS d")
+    assert project_by_position(df, range(1, 3)).columns == ["monday", "sunday"]
+    assert project_by_position(df, [3, 0]).first() == (4, 1)
+    assert df.select(iso_weekday("monday"), iso_weekday("sunday")).first() == (1, 7)
