@@ -97,15 +97,6 @@ class Words:
         return first, span_fingerprints(self.prints, first, first + size)
 
 
-def release_buffers() -> None:
-    """Return the memory of finished tables to the system.
-
-    A worker process serves one stage after another, and Arrow keeps freed
-    buffers for later use: hundreds of megabytes after a stage with large groups.
-    """
-    pa.default_memory_pool().release_unused()
-
-
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and where each begins; a null text is empty."""
     if isinstance(texts, pa.ChunkedArray):
