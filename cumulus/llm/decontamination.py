@@ -12,7 +12,7 @@ with the shifted lists of the other words, from rare to frequent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -107,8 +107,12 @@ def find_benchmark_passages(index: DataFrame, items: DataFrame, window: int = 10
         for term, count in _corpus_counts(index, spark.sparkContext.broadcast(windows.vocabulary)).collect():
             counts[term] = count
         windows.by_rarity(counts, window)
-        index = _search(index, spark.sparkContext.broadcast(windows), slop, last=piece == pieces - 1)
-    return index.mapInArrow(_summaries, RESULT_DDL).withColumn("id", F.nullif("id", F.lit(LAST_ID)))
+        find = _finder(spark.sparkContext.broadcast(windows), slop)
+        if piece < pieces - 1:
+            # Stored, so that the next part doesn't repeat this search.
+            index = checkpointed(index.mapInArrow(find, SEGMENT_DDL))
+    # One step for the last search and the summaries, as each step would need Python workers of its own.
+    return index.mapInArrow(lambda batches: _summaries(find(batches)), RESULT_DDL).withColumn("id", F.nullif("id", F.lit(LAST_ID)))
 
 
 def _corpus_counts(index: DataFrame, vocabulary) -> DataFrame:
@@ -128,17 +132,16 @@ def _corpus_counts(index: DataFrame, vocabulary) -> DataFrame:
     return index.select("terms", "starts", "positions").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n"))
 
 
-def _search(index: DataFrame, windows, slop: int, last: bool) -> DataFrame:
-    """Add the matches of some windows to each segment; the last search drops the lists."""
-    done = {"terms": b"", "starts": b"", "positions": b""} if last else {}
+def _finder(windows, slop: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A step that adds the matches of some windows to each segment."""
 
-    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 row["matches"] += _matches(_Segment(row), windows.value, slop)
-                yield pa.RecordBatch.from_pylist([row | done], schema=SEGMENT)
+                yield pa.RecordBatch.from_pylist([row], schema=SEGMENT)
 
-    return index.mapInArrow(matches, SEGMENT_DDL)
+    return find
 
 
 def _matches(segment: _Segment, windows: _Windows, slop: int) -> list[dict]:

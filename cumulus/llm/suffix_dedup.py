@@ -25,9 +25,12 @@ from cumulus.llm.jaccard_join import held_by_several
 from cumulus.llm.text import cover, in_chunks, mix, runs, span_fingerprints, text_bytes
 
 GRAM = 32
+#: A shard is sorted in parts of about this much text.
+PART_BYTES = 1 << 20
 BYTE_VALUES = mix(np.arange(256).astype(np.uint64) + np.uint64(1))
-CONTEXTS = "shard int, block int, ids binary, rows binary, starts binary, sizes binary, bytes binary"
-CONTEXTS_ARROW = pa.schema([("shard", pa.int32()), ("block", pa.int32()), *((x, pa.binary()) for x in ("ids", "rows", "starts", "sizes", "bytes"))])
+PLACES = ("ids", "rows", "starts", "sizes", "grams", "prints")
+CONTEXTS = f"shard int, block int, {' binary, '.join(PLACES)} binary, bytes binary"
+CONTEXTS_ARROW = pa.schema([("shard", pa.int32()), ("block", pa.int32()), *((x, pa.binary()) for x in (*PLACES, "bytes"))])
 SPANS_ARROW = pa.schema([("asked", pa.int32()), *((x, pa.binary()) for x in ("rows", "starts", "ends"))])
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 RESULT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("spans", pa.list_(SPAN)), ("kept", pa.binary())])
@@ -123,6 +126,22 @@ def repeated_earlier(text: np.ndarray, usable: np.ndarray, length: int) -> np.nd
     return found & usable
 
 
+def repeats_among(data: np.ndarray, source: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of the contexts data[source : source + sizes] covered by strings that also start earlier in them.
+
+    Returns each stretch's context, and its start and end there.
+    """
+    target = np.cumsum(sizes + 1) - sizes - 1
+    steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    text = np.ones(int(target[-1] + sizes[-1]) + 2, np.uint16)
+    text[np.repeat(target, sizes) + steps] = data[np.repeat(source, sizes) + steps].astype(np.uint16) + 2
+    text[-1] = 0
+    usable = cover(len(text), target, target + sizes - length + 1)
+    low, high = runs(repeated_earlier(text, usable, length))
+    context = np.searchsorted(target, low, side="right") - 1
+    return context, low - target[context], high - target[context] + length - 1
+
+
 def least_grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all strings of `length` bytes inside one text, the least k-gram of each, and whether it
     stands at two places of the string and the next one with the same least k-gram."""
@@ -202,38 +221,38 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str =
         here, out = distinct[times > 1], {}
         for data, offsets, ids, row, begin, end, least, prints, inside in parts:
             wanted = (exchange.among(least.astype(np.uint32), elsewhere) | exchange.among(least, here) | inside) & ~seen_before(prints, seen)
-            raw = data.tobytes()
+            raw, gram, whole = data.tobytes(), least.view(np.int64), prints.view(np.int64)
             for k, shard in zip(np.flatnonzero(wanted).tolist(), (least[wanted] % np.uint64(count)).tolist(), strict=True):
-                own = out.setdefault(shard, ([], [], [], [], []))
-                for held, x in zip(own, (ids[row[k]], done + row[k], begin[k] - offsets[row[k]], end[k] - begin[k], raw[begin[k] : end[k]]), strict=True):
+                own = out.setdefault(shard, ([], [], [], [], [], [], []))
+                for held, x in zip(own, (ids[row[k]], done + row[k], begin[k] - offsets[row[k]], end[k] - begin[k], gram[k], whole[k], raw[begin[k] : end[k]]), strict=True):
                     held.append(x)
             done += len(ids)
         block = table["block"][0].as_py()
-        return exchange.rows([{"shard": shard, "block": block, "bytes": b"".join(x[4]), **{n: np.array(y, np.int64).tobytes() for n, y in zip(("ids", "rows", "starts", "sizes"), x, strict=False)}} for shard, x in out.items()], CONTEXTS_ARROW)
+        return exchange.rows([{"shard": shard, "block": block, "bytes": b"".join(x[-1]), **{n: np.array(y, np.int64).tobytes() for n, y in zip(PLACES, x, strict=False)}} for shard, x in out.items()], CONTEXTS_ARROW)
 
     def judge(table: pa.Table) -> pa.Table:
-        ids, rows, starts, sizes = (np.concatenate(exchange.unpack(table[x], np.int64)) for x in ("ids", "rows", "starts", "sizes"))
+        ids, rows, starts, sizes, grams, prints = (np.concatenate(exchange.unpack(table[x], np.int64)) for x in PLACES)
         data = np.concatenate(exchange.unpack(table["bytes"], np.uint8))
-        block = np.repeat(table["block"].to_numpy(), [len(x) for x in exchange.unpack(table["ids"], np.int64)])
+        block = np.repeat(table["block"].to_numpy(), [len(x) // 8 for x in table["ids"].to_pylist()])
         # In the order of documents, the earliest place in the shard's text is the earliest in the corpus.
         order = np.lexsort((starts, rows, ids))
         source = (np.cumsum(sizes) - sizes)[order]
-        rows, starts, sizes, block = rows[order], starts[order], sizes[order], block[order]
+        rows, starts, sizes, block, grams = rows[order], starts[order], sizes[order], block[order], grams[order]
         # A context that equals an earlier one holds nothing but repeats and needs no sorting.
         first = np.zeros(len(rows), bool)
-        first[np.unique(span_fingerprints(BYTE_VALUES[data], source, source + sizes), return_index=True)[1]] = True
-        copies = [x[~first] for x in (block, rows, starts, starts + sizes)]
-        rows, starts, sizes, block, source = rows[first], starts[first], sizes[first], block[first], source[first]
-        target = np.cumsum(sizes + 1) - sizes - 1
-        steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        text = np.ones(int(target[-1] + sizes[-1]) + 2, np.uint16)
-        text[np.repeat(target, sizes) + steps] = data[np.repeat(source, sizes) + steps].astype(np.uint16) + 2
-        text[-1] = 0
-        usable = cover(len(text), target, target + sizes - length + 1)
-        low, high = runs(repeated_earlier(text, usable, length))
-        own = np.searchsorted(target, low, side="right") - 1
-        found = block[own], rows[own], starts[own] + low - target[own], starts[own] + high - target[own] + length - 1
-        asked, *spans = (np.concatenate(x) for x in zip(found, copies, strict=True))
+        first[np.unique(prints[order], return_index=True)[1]] = True
+        found = [tuple(x[~first] for x in (block, rows, starts, starts + sizes))]
+        rows, starts, sizes, block, source, grams = (x[first] for x in (rows, starts, sizes, block, source, grams))
+        # Equal strings share their least k-gram, so contexts with different ones can be sorted apart.
+        kind = np.unique(grams, return_inverse=True)[1]
+        held = np.bincount(kind, sizes).astype(np.int64)
+        part = ((np.cumsum(held) - held) // PART_BYTES)[kind]
+        for number in np.unique(part):
+            own = np.flatnonzero(part == number)
+            context, low, high = repeats_among(data, source[own], sizes[own], length)
+            context = own[context]
+            found.append((block[context], rows[context], starts[context] + low, starts[context] + high))
+        asked, *spans = (np.concatenate(x) for x in zip(*found, strict=True))
         return exchange.rows([{"asked": int(x), **{name: y[asked == x].tobytes() for name, y in zip(("rows", "starts", "ends"), spans, strict=True)}} for x in np.unique(asked)], SPANS_ARROW)
 
     def cut(table: pa.Table, spans: pa.Table) -> pa.Table:

@@ -47,6 +47,15 @@ def test_exact_matches_equal_a_direct_scan(spark):
     assert {x.id: (x.n_words, x.n_hit, x["items"]) for x in got} == brute_force(docs, items, 4)
 
 
+def test_parts_of_a_benchmark_find_what_the_whole_finds(spark, monkeypatch):
+    docs = [(1, "a b c d e", None), (2, "c d e f", None), (3, "f a b c", None)]
+    items = [(k, x) for k, x in enumerate(["a b c", "c d e", "d e f", "b c d e", "x y z"])]
+    found = lambda: sorted((x.id, x.n_hit, x["items"], x.near_items) for x in search(spark, docs, items, window=3))
+    whole = found()
+    monkeypatch.setattr("cumulus.llm.decontamination.BENCHMARK_PART_BYTES", 9)
+    assert found() == whole and whole[0][1:3] == (5, ["0", "1", "3"])
+
+
 def test_phrase_does_not_cross_documents_and_repeats_count_once(spark):
     docs = [(1, "one two", None), (2, "three four", None), (3, "ONE two three four", None), (3, "ONE two three four", None), (None, "one two three four", None)]
     got = search(spark, docs, [(9, "one two three four"), (9, "one two three four")], window=4)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
-from cumulus.llm.suffix_dedup import remove_repeated_strings, suffix_array
+from cumulus.llm.suffix_dedup import PART_BYTES, remove_repeated_strings, suffix_array
 
 SCHEMA = "doc_id bigint, text string, spans string"
 
@@ -31,7 +32,9 @@ def expected(rows, length):
     return found
 
 
-def test_removed_strings_equal_a_direct_scan(spark):
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 500])
+def test_removed_strings_equal_a_direct_scan(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr("cumulus.llm.suffix_dedup.PART_BYTES", part_bytes)
     rng = random.Random(9)
     piece = lambda n: "".join(rng.choice("abcdé \n\0") for _ in range(n))
     shared = [piece(n) for n in (99, 100, 101, 150, 400)]
