@@ -141,6 +141,34 @@ def range_total(
     return F.aggregate(window, zero, lambda acc, x: acc + F.coalesce(parse(x), zero))
 
 
+def known_totals(df: DataFrame, ids: Sequence[str | Column], days: Sequence[_dt.date], name: str) -> DataFrame:
+    """Every row's ids and, as array ``name``, its running total on each of ``days``.
+
+    A cell that is NULL or not a number repeats the row's latest earlier
+    number, or 0 without one. So does a day after the last column.
+    """
+    dates = [d for _, d in day_columns(df)]
+    # Each cell is parsed once, in a projection of its own.
+    cells = df.select(*ids, F.transform(day_array(df), count_value).alias("_cells"))
+    latest = [F.try_element_at(F.filter(F.slice("_cells", 1, sum(d <= day for d in dates)), lambda x: x.isNotNull()), F.lit(-1)) for day in days]
+    return cells.select(*cells.columns[:-1], F.array(*[F.coalesce(x, F.lit(0).cast("long")) for x in latest]).alias(name))
+
+
+def known_changes(df: DataFrame, ids: Sequence[str | Column], date_name: str = "observation_date", value_name: str = "change") -> DataFrame:
+    """One row per input row and day with a number: its change from the row's previous number, or from 0.
+
+    Summed over days, the changes give the running total with gaps filled by
+    the last known number. A row without any number gives one row with NULLs.
+    """
+    days = day_columns(df)
+    cells = df.select(*ids, F.transform(_cells(days), lambda x, k: F.struct(k.alias("k"), count_value(x).alias("v"))).alias("_cells"))
+    known = cells.withColumn("_cells", F.filter("_cells", lambda x: x["v"].isNotNull()))
+    before = F.concat(F.array(F.lit(0).cast("long")), F.col("_cells")["v"])
+    changes = F.transform("_cells", lambda x, k: F.struct(x["k"].alias("k"), (x["v"] - F.get(F.col("_before"), k)).alias("v")))
+    exploded = known.withColumn("_before", before).select(*cells.columns[:-1], F.explode_outer(changes).alias("_change"))
+    return exploded.select(*cells.columns[:-1], _date_at(days, F.col("_change")["k"]).alias(date_name), F.col("_change")["v"].alias(value_name))
+
+
 def first_nonzero_day(df: DataFrame) -> Column:
     """Per-row date of the earliest day cell that is numerically non-zero.
 
