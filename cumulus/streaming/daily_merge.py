@@ -8,9 +8,10 @@ State lives in a folder on shared storage:
   days' row groups through Parquet statistics.
 - ``daily``: the daily table, partitioned by month.
 
-Writes go through Spark's ``rebalance`` hint on the month, so adaptive
-execution merges small outputs into few files and splits a month that
-holds most of a batch across several tasks.
+New reports are written from the tasks that compared them, without another
+shuffle; adaptive execution merges these when a batch is small, so that it
+adds few files.  The daily and weekly tables go through Spark's ``rebalance``
+hint, which merges small outputs and splits large ones.
 - ``rejected``: serial numbers of reports that fail validation, with the reason.
 - ``weekly``: weekly increments, partitioned by the same country bucket.
 
@@ -26,7 +27,10 @@ Each batch is merged in steps that can all be repeated safely:
    replayed batch builds the whole month again.
 
 Every read is limited to the months the batch touches: the work of a batch
-grows with them, not with the history stored.
+grows with them, not with the history stored.  The batch itself is read once
+per step, each time only the columns that the step needs; keeping all its text
+in memory would cost more.  One aggregation over the batch and the stored
+reports both removes repeats and finds out which reports are new.
 Replaying a batch after a failure adds nothing in steps 1-2 and rewrites
 the same rows in step 3.  Structured Streaming's checkpoint records which
 input files were processed, so a restarted run neither skips nor repeats
@@ -42,11 +46,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cumulus.functions.parsing import report_date
-from cumulus.operators.cleaning import sum_counts, typed_reports
+from cumulus.functions.parsing import count_value, report_date
+from cumulus.operators.cleaning import sum_counts
 from cumulus.operators.increments import weekly_increments
 from cumulus.operators.quality import rejected
-from cumulus.sources.feeds import REPORT_COLUMNS
+from cumulus.sources.feeds import COUNT_COLUMNS, REPORT_COLUMNS
 from cumulus.sources.tables import read_table, table_exists, write_table
 
 DAY = "_day"
@@ -69,9 +73,13 @@ def _country_bucket() -> F.Column:
     return F.pmod(F.xxhash64("country_region"), F.lit(COUNTRY_BUCKETS)).cast("int")
 
 
-def _anti_join_all(new: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
-    cond = [new[c].eqNullSafe(seen[c]) for c in columns]
-    return new.join(seen, on=cond, how="left_anti")
+def _unseen(reports: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The distinct ``reports`` that ``seen`` does not hold, with their day; those without a valid day are left out."""
+    marked = reports.select(*REPORT_COLUMNS, report_date("observation_date").alias(DAY), F.lit(False).alias("_seen"))
+    if seen is not None:
+        marked = marked.unionByName(seen.select(*REPORT_COLUMNS, DAY, F.lit(True).alias("_seen")))
+    found = marked.groupBy(*REPORT_COLUMNS).agg(F.max(DAY).alias(DAY), F.max("_seen").alias("_seen"))
+    return found.where(F.col(DAY).isNotNull() & ~F.col("_seen")).drop("_seen")
 
 
 def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
@@ -80,53 +88,43 @@ def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> list
     Returns the observation days the batch touched.
     """
     paths = state_paths(state_dir)
-    batch = batch.persist()
-    try:
-        refused = rejected(batch)
-        if table_exists(spark, paths["rejected"]):
-            refused = refused.join(read_table(spark, paths["rejected"]).select("sno"), "sno", "left_anti")
-        write_table(refused, paths["rejected"], mode="append")
-
-        candidates = (
-            batch.select(*REPORT_COLUMNS)
-            .withColumn(DAY, report_date("observation_date"))
-            .where(F.col(DAY).isNotNull())
-            .withColumn(MONTH, F.date_format(DAY, "yyyy-MM"))
-            .distinct()
-        )
-        # The days a batch touches are values of a fixed calendar (at most one
-        # per day of the covered range), so the list is small; filtering on it
-        # prunes month partitions and, through file statistics, other days.
-        days = [r[DAY] for r in candidates.select(DAY).distinct().collect()]
-        if not days:
-            return []
-        months = sorted({d.strftime("%Y-%m") for d in days})
-        touched = F.col(MONTH).isin(months) & F.col(DAY).isin(days)
-
-        fresh = candidates
-        if table_exists(spark, paths["reports"]):
-            seen = read_table(spark, paths["reports"]).where(touched)
-            fresh = _anti_join_all(candidates, seen, REPORT_COLUMNS + [DAY, MONTH])
-        write_table(
-            fresh.hint("rebalance", MONTH).sortWithinPartitions(MONTH, DAY),
-            paths["reports"],
-            partition_by=[MONTH],
-            mode="append",
-        )
-
-        stored = read_table(spark, paths["reports"]).where(F.col(MONTH).isin(months))
-        merged = sum_counts(typed_reports(stored.drop(DAY, MONTH)), ["country_region", "observation_date"])
-        merged = merged.select(*DAILY_COLUMNS, F.date_format("observation_date", "yyyy-MM").alias(MONTH))
-        write_table(
-            merged.hint("rebalance", MONTH),
-            paths["daily"],
-            partition_by=[MONTH],
-            mode="overwrite",
-            dynamic_partitions=True,
-        )
-        return days
-    finally:
-        batch.unpersist()
+    refused = rejected(batch)
+    if table_exists(spark, paths["rejected"]):
+        refused = refused.join(read_table(spark, paths["rejected"]).select("sno"), "sno", "left_anti")
+    write_table(refused, paths["rejected"], mode="append")
+
+    # The days a batch touches are values of a fixed calendar (at most one
+    # per day of the covered range), so the list is small; filtering on it
+    # prunes month partitions and, through file statistics, other days.
+    texts = batch.select("observation_date").distinct()
+    days = [r[DAY] for r in texts.select(report_date("observation_date").alias(DAY)).distinct().collect() if r[DAY]]
+    if not days:
+        return []
+    months = sorted({d.isoformat()[:7] for d in days})
+
+    seen = None
+    if table_exists(spark, paths["reports"]):
+        seen = read_table(spark, paths["reports"]).where(F.col(MONTH).isin(months) & F.col(DAY).isin(days))
+    fresh = _unseen(batch, seen).withColumn(MONTH, F.date_format(DAY, "yyyy-MM"))
+    write_table(
+        fresh.sortWithinPartitions(MONTH, DAY),
+        paths["reports"],
+        partition_by=[MONTH],
+        mode="append",
+    )
+
+    stored = read_table(spark, paths["reports"]).where(F.col(MONTH).isin(months))
+    counts = stored.select("country_region", F.col(DAY).alias("observation_date"), *[count_value(c).alias(c) for c in COUNT_COLUMNS])
+    merged = sum_counts(counts, ["country_region", "observation_date"])
+    merged = merged.select(*DAILY_COLUMNS, F.date_format("observation_date", "yyyy-MM").alias(MONTH))
+    write_table(
+        merged.hint("rebalance", MONTH),
+        paths["daily"],
+        partition_by=[MONTH],
+        mode="overwrite",
+        dynamic_partitions=True,
+    )
+    return days
 
 
 def read_daily(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -170,3 +170,20 @@ def test_odd_reports_in_batches_equal_daily_sql(spark, scratch):
         update_weekly(spark, state, days)
     assert_same_rows(read_daily(spark, state), data_dir, DAILY_ROLLUP_SQL)
     assert_same_rows(read_weekly(spark, state), data_dir, WEEKLY_ALL_ENTITIES_SQL)
+
+
+def test_years_before_1000_reach_the_daily_table(spark, scratch):
+    state = _state(scratch)
+    raw = spark.createDataFrame([(1, "1/25/0020", None, "A", None, "5", "0", "0")], SCHEMA)  # a made-up typing error
+    merge_reports(spark, raw, state)
+    assert _sorted(read_daily(spark, state)) == _sorted(daily_table(raw)) != []
+
+
+def test_new_reports_are_found_in_one_shuffle(spark):
+    from cumulus.streaming.daily_merge import DAY, _unseen
+
+    raw = spark.createDataFrame(ROWS, SCHEMA)
+    fresh = _unseen(raw.where("sno > 5"), _unseen(raw.where("sno <= 5"), None).localCheckpoint())
+    assert _sorted(fresh.select("country_region", "province_state", "confirmed")) == [("A", "P1", "6.0"), ("A", "P2", "4"), ("A", "P3", " 2")]
+    plan = fresh._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and DAY in fresh.columns
