@@ -134,3 +134,13 @@ def test_columns_by_position_and_day_numbers(spark):
     assert project_by_position(df, range(1, 3)).columns == ["monday", "sunday"]
     assert project_by_position(df, [3, 0]).first() == (4, 1)
     assert df.select(iso_weekday("monday"), iso_weekday("sunday")).first() == (1, 7)
+
+
+def test_only_repeated_hashes_are_grouped_by_text(spark):
+    from cumulus.operators.quality import repeated_reports
+
+    schema = "sno long, observation_date string, province_state string, country_region string, last_update string, confirmed string, deaths string, recovered string"
+    rows = [(k, "1/25/20", None, "A", None, "7" if k < 4 else str(k), "0", None) for k in range(1, 9)]  # sno 7 has the text of 1 to 3
+    found = repeated_reports(spark.createDataFrame(rows, schema))
+    assert [tuple(r) for r in found.collect()] == [("1/25/20", None, "A", None, "7", "0", None, 4, 1)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
