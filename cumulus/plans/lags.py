@@ -33,20 +33,21 @@ def lagged_fatality(confirmed: DataFrame, deaths: DataFrame, longest: int = LONG
     """Per country in both wide feeds: the lag of deaths, and deaths against the cases of that time.
 
     Rows are reduced to changes per country and day before they meet. A
-    country's series is one row, as long as the calendar.
+    country's series is one row, as long as the calendar; its numbers reach
+    Python as plain arrays, which take a small part of the memory of one
+    object per day.
     """
     size = (LAST_DAY - FIRST_DAY).days + 1
 
     @F.pandas_udf("lag_days int, confirmed bigint, deaths bigint")
-    def compare(series: pd.Series) -> pd.DataFrame:
-        def one(days) -> tuple[int | None, int | None, int]:
+    def compare(days: pd.Series, new_cases: pd.Series, new_deaths: pd.Series) -> pd.DataFrame:
+        def one(at: np.ndarray, *new: np.ndarray) -> tuple[int | None, int | None, int]:
             cases, died = np.zeros(size, np.int64), np.zeros(size, np.int64)
-            for day in days:
-                cases[day["day"]], died[day["day"]] = day["cases"], day["deaths"]
+            cases[at], died[at] = new
             lag = best_lag(cases, died, longest)
             return lag, None if lag is None else int(cases[: size - lag].sum()), int(died.sum())
 
-        found = [one(x) for x in series]
+        found = [one(*x) for x in zip(days, new_cases, new_deaths)]
         return pd.DataFrame({name: pd.array([x[k] for x in found], "Int64") for k, name in enumerate(("lag_days", "confirmed", "deaths"))})
 
     def changes(wide: DataFrame, name: str) -> DataFrame:
@@ -57,7 +58,7 @@ def lagged_fatality(confirmed: DataFrame, deaths: DataFrame, longest: int = LONG
     both = changes(confirmed, "cases").unionByName(changes(deaths, "deaths"))
     daily = both.groupBy("country_region", "day").agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.min("feed").alias("low"), F.max("feed").alias("high"))
     series = daily.groupBy("country_region").agg(F.collect_list(F.struct("day", "cases", "deaths")).alias("days"), F.min("low").alias("low"), F.max("high").alias("high"))
-    found = series.where("low <> high").select("country_region", compare("days").alias("found")).select("country_region", "found.*")
+    found = series.where("low <> high").select("country_region", compare("days.day", "days.cases", "days.deaths").alias("found")).select("country_region", "found.*")
     return found.withColumn("fatality_rate", F.when(F.col("confirmed") != 0, F.col("deaths") / F.col("confirmed") * 100))
 
 

@@ -11,7 +11,7 @@ import numpy as np
 from compare import assert_same_rows
 
 from cumulus.operators.counters import corrected, never_falling
-from cumulus.plans.lags import DEATH_LAG_SQL, best_lag, death_lag
+from cumulus.plans.lags import DEATH_LAG_SQL, best_lag, death_lag, lagged_fatality
 from cumulus.plans.outbreaks import clusters, outbreak_clusters
 from cumulus.plans.seasons import BAND_SEASON_CASES_SQL, band_season_cases
 
@@ -91,3 +91,10 @@ def test_lag_of_a_shifted_series():
     assert best_lag(cases, np.roll(cases, 17)) == 17
     assert best_lag(np.tile([0, 5], 60), np.tile([0, 1], 60)) == 0
     assert best_lag(cases, np.full(120, 4)) is None
+
+
+def test_series_reach_python_as_plain_numbers(spark):
+    days = ", ".join(f"'{k * k}' AS d_2020_0{1 + k // 28}_{1 + k % 28:02d}" for k in range(22, 60))
+    wide = spark.sql(f"SELECT 'A' AS country_region, {days}")
+    plan = lagged_fatality(wide, wide)._jdf.queryExecution().optimizedPlan().toString()
+    assert "days#" in plan and ".day, " in plan and ".cases, " in plan and ".deaths)" in plan
