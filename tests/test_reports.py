@@ -156,3 +156,25 @@ def test_refresh_reconciliation_from_stored_daily(spark, data_dir):
     steps = tuple(s for s in refresh.REFRESH_STEPS if s[0] in ("daily_table", "feed_reconciliation"))
     rows = {r["step"]: r for r in refresh.refresh_reports(spark, data_dir, run=run, steps=steps).collect()}
     assert_same_rows(read_table(spark, rows["feed_reconciliation"]["path"]), data_dir, feeds.FEED_RECONCILIATION_SQL)
+
+
+def test_refresh_derives_reports_from_stored_tables(spark, data_dir):
+    from cumulus.plans import mortality, refresh, seasons
+    from cumulus.sources.tables import read_table
+
+    expected = {
+        "first_case_dates": mortality.FIRST_CASE_DATES_SQL,
+        "mortality_ranking": mortality.MORTALITY_RANKING_SQL,
+        "mortality_top_100": mortality.MORTALITY_TOP_100_SQL,
+        "seasonal_totals": seasons.SEASONAL_TOTALS_SQL,
+        "seasonal_top_k": seasons.SEASONAL_TOP_K_SQL,
+        "global_country_daily": feeds.GLOBAL_COUNTRY_DAILY_SQL,
+        "us_province_daily": feeds.US_PROVINCE_DAILY_SQL,
+    }
+    sources = {name: source for name, _, source in refresh.REFRESH_STEPS}
+    assert refresh.FROM_FEEDS not in {sources[name] for name in expected}
+    needed = {x for name in expected for x in sources[name].split()} | {"series_first_nonzero_date", *expected}
+    steps = tuple(s for s in refresh.REFRESH_STEPS if s[0] in needed)
+    rows = {r["step"]: r for r in refresh.refresh_reports(spark, data_dir, steps=steps).collect()}
+    for name, sql in expected.items():
+        assert_same_rows(read_table(spark, rows[name]["path"]), data_dir, sql)
