@@ -41,6 +41,7 @@ mid-merge is harmless too.
 from __future__ import annotations
 
 import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,8 @@ WEEKLY_COLUMNS = ["country_region", "date", "new_cases", "new_deaths", "new_reco
 
 
 COUNTRY_BUCKETS = 16
+# Characters that Spark takes for a pattern in a path.
+PATTERN = re.compile(r"([\\{}\[\]*?])")
 
 
 def state_paths(state_dir: str) -> dict[str, str]:
@@ -197,17 +200,29 @@ def start_report_stream(
     ``available_now`` processes everything landed so far and stops (the
     incremental-batch mode); otherwise the stream keeps running on a
     ``processing_time`` trigger.  Returns the streaming query handle.
+
+    The stream itself carries only the names of the landed files.  A batch handed
+    over row by row would be read with all its columns at every step; files
+    named to a normal read give each step just the columns it asks for.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        days = merge_reports(spark, batch, state_dir)
+    def merge(landed: DataFrame, batch_id: int) -> None:
+        files = [PATTERN.sub(r"\\\1", r["path"]) for r in landed.collect()]  # at most files_per_batch
+        if not files:
+            return
+        reader = spark.read.schema(schema)
+        if not PATTERN.search(landing_dir):
+            reader = reader.option("basePath", landing_dir)
+        days = merge_reports(spark, reader.parquet(*files), state_dir)
         if with_weekly:
             update_weekly(spark, state_dir, days)
 
     source = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+        .format("binaryFile")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
+        .load(landing_dir)
+        .select("path")
     )
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     if available_now:

@@ -115,6 +115,29 @@ def test_stream_restart_resumes(spark, scratch):
     assert _sorted(read_daily(spark, state)) == _sorted(expected)
 
 
+def test_stream_steps_read_only_their_columns(spark, scratch, monkeypatch):
+    """Also for a file whose name looks like a pattern."""
+    from cumulus.streaming import daily_merge
+
+    root = _state(scratch)
+    landing, state, checkpoint = (os.path.join(root, p) for p in ("landing", "state", "checkpoint"))
+    raw = spark.createDataFrame(ROWS, SCHEMA)
+    raw.coalesce(1).write.parquet(landing)
+    (name,) = [x for x in os.listdir(landing) if x.endswith(".parquet") and x.startswith("part-")]
+    with open(os.path.join(landing, name), "rb") as one, open(os.path.join(landing, "sent again [1] 5%20.parquet"), "wb") as two:
+        two.write(one.read())
+    plans, merge = [], daily_merge.merge_reports
+
+    def watched(spark, batch, state_dir):
+        plans.append(batch.select("observation_date")._jdf.queryExecution().executedPlan().toString())
+        return merge(spark, batch, state_dir)
+
+    monkeypatch.setattr(daily_merge, "merge_reports", watched)
+    run_until_caught_up(spark, landing_dir=landing, schema=raw.schema, state_dir=state, checkpoint_dir=checkpoint)
+    assert plans and all("ReadSchema: struct<observation_date:string>" in x for x in plans)
+    assert _sorted(read_daily(spark, state)) == _sorted(daily_table(raw).select(*read_daily(spark, state).columns))
+
+
 @pytest.mark.parametrize("splits", [[9], [2, 5, 7]])
 def test_weekly_updates_per_batch_equal_full_rebuild(spark, scratch, splits):
     from cumulus.streaming import update_weekly
