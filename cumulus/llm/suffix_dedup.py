@@ -43,35 +43,36 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     heads: list[list[np.ndarray]] = [[] for _ in range(letters)]
     tails: list[list[np.ndarray]] = [[] for _ in range(letters)]
 
-    def by_letter(places: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        order = np.argsort(text[places], kind="stable")
-        places = places[order]
-        cuts = np.flatnonzero(np.diff(text[places])) + 1
-        return [(int(text[x[0]]), x) for x in np.split(places, cuts) if len(x)]
-
-    seeded = dict(by_letter(seeds))
+    def spread(now: np.ndarray, kind: np.ndarray, piles: list[list[np.ndarray]]) -> None:
+        """Put the predecessors of one kind onto the piles of their letters, in the order of `now`."""
+        before = now[now > 0] - 1
+        before = before[kind[before]]
+        if not len(before):
+            return
+        found = text[before]
+        order = found.argsort(kind="stable")
+        before, found = before[order], found[order]
+        cuts = [0, *((found[1:] != found[:-1]).nonzero()[0] + 1).tolist(), len(before)]
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            piles[found[low]].append(before[low:high])
+
+    def visit(letter: int, kind: np.ndarray, piles: list[list[np.ndarray]]) -> None:
+        """Spread a whole pile at once, then what it has put onto itself: one step for each letter of the longest run."""
+        waves = piles[letter] = [np.concatenate([seeds[:0], *piles[letter]])]
+        for now in waves:
+            spread(now, kind, piles)
+
+    seed_letters, larger = text[seeds], ~smaller
+    order = seed_letters.argsort(kind="stable")
+    edges = np.searchsorted(seed_letters[order], np.arange(letters + 1))
     for letter in range(letters):
-        waves, number = heads[letter], 0
-        while number <= len(waves):
-            # The larger suffixes of a bucket come before its seeds.
-            now = waves[number] if number < len(waves) else seeded.get(letter, seeds[:0])
-            before = now[now > 0] - 1
-            for own, places in by_letter(before[~smaller[before]]):
-                heads[own].append(places)
-            number += 1
-            if number > len(waves):
-                break
+        # The larger suffixes of a bucket come before its seeds.
+        visit(letter, larger, heads)
+        spread(seeds[order[edges[letter] : edges[letter + 1]]], larger, heads)
     for letter in reversed(range(letters)):
-        waves, number, larger = tails[letter], 0, heads[letter]
-        while number < len(waves) or larger is not None:
-            # The smaller suffixes of a bucket are found from its end, before the larger ones are visited.
-            if number < len(waves):
-                now, number = waves[number], number + 1
-            else:
-                now, larger = np.concatenate([seeds[:0], *larger])[::-1], None
-            before = now[now > 0] - 1
-            for own, places in by_letter(before[smaller[before]]):
-                tails[own].append(places)
+        # The smaller suffixes of a bucket are found from its end, before the larger ones are visited.
+        visit(letter, smaller, tails)
+        spread(np.concatenate(heads[letter])[::-1], smaller, tails)
     return np.concatenate([[len(text) - 1], *(x for letter in range(letters) for x in [*heads[letter], *[y[::-1] for y in reversed(tails[letter])]])])
 
 
@@ -142,9 +143,9 @@ def repeats_among(data: np.ndarray, source: np.ndarray, sizes: np.ndarray, lengt
     return context, low - target[context], high - target[context] + length - 1
 
 
-def least_grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def least_grams(data: np.ndarray, offsets: np.ndarray, length: int, count: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
     """Starts of all strings of `length` bytes inside one text, the least k-gram of each, and whether it
-    stands at two places of the string and the next one with the same least k-gram."""
+    stands at two places of the string and the next one with the same least k-gram (only with count)."""
     gram = min(GRAM, length)
     starts = np.arange(max(0, len(data) - gram + 1))
     prints = span_fingerprints(BYTE_VALUES[data], starts, starts + gram)
@@ -154,7 +155,7 @@ def least_grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
         """Least of two neighbouring stretches, the second `step` places on."""
         size = max(0, min(len(left[0]), len(right[0]) - step))
         (a, twice_a), (b, twice_b) = (x[:size] for x in left), (x[step : step + size] for x in right)
-        return np.minimum(a, b), (a == b) | np.where(a < b, twice_a, twice_b)
+        return np.minimum(a, b), (a == b) | np.where(a < b, twice_a, twice_b) if count else twice_a
 
     # Stretches of 1, 2, 4, ... k-grams make up the wanted number without overlap.
     wanted, width, done, found = length - gram + 1, 1, 0, None
@@ -163,9 +164,11 @@ def least_grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
             found = level if found is None else joined(found, level, done)
             done += width
         level, width = joined(level, level, width), 2 * width
-    starts = np.arange(len(found[0]))
-    inside = offsets[np.searchsorted(offsets, starts, side="right")] - starts >= length if len(starts) else np.zeros(0, bool)
-    starts, least, twice = starts[inside], found[0][inside], found[1][inside]
+    starts = np.flatnonzero(cover(len(data), offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - length + 1)))
+    least = found[0][starts]
+    if not count:
+        return starts, least, None
+    twice = found[1][starts]
     # The next string lacks the first k-gram of this one. If that was the least, an equal one has come in at the end.
     twice[:-1] |= (prints[starts[:-1]] == least[:-1]) & (least[1:] == least[:-1]) & (starts[1:] == starts[:-1] + 1)
     return starts, least, twice
@@ -186,23 +189,27 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str =
     key = F.coalesce(F.col(id_column).cast("bigint"), F.lit(exchange.LAST_ID))
     blocks = docs.select(key.alias("id"), F.col(text_column).alias("text")).withColumn("block", exchange.block_of(F.col("id"), count)).groupBy("block")
 
-    def contexts(table: pa.Table):
+    def contexts(table: pa.Table, count: bool = False):
         """For each chunk: bytes, offsets, ids; and row, start, end, least k-gram and fingerprint of
-        its contexts, and whether the k-gram stands at two places of the context.
+        its contexts, and with count whether the k-gram stands at two places of the context.
 
         The order of rows is the same each time, so a row's number identifies it.
         """
         for chunk in in_chunks(table.sort_by([("id", "ascending"), ("text", "ascending")])):
             data, offsets = text_bytes(chunk["text"])
-            starts, least, twice = least_grams(data, offsets, length)
-            row = np.searchsorted(offsets, starts, side="right") - 1
+            starts, least, twice = least_grams(data, offsets, length, count)
+            row = np.repeat(np.arange(len(offsets) - 1), np.maximum(0, np.diff(offsets) - length + 1))
             new = np.append(True, (least[1:] != least[:-1]) | (starts[1:] != starts[:-1] + 1) | (row[1:] != row[:-1]))[: len(starts)]
             first = np.flatnonzero(new)
             begin, end = starts[first], starts[np.append(first[1:], len(starts))[: len(first)] - 1] + length
-            yield data, offsets, chunk["id"].to_numpy(), row[first], begin, end, least[first], span_fingerprints(BYTE_VALUES[data], begin, end), np.logical_or.reduceat(twice, first) if len(first) else twice
+            yield data, offsets, chunk["id"].to_numpy(), row[first], begin, end, least[first], span_fingerprints(BYTE_VALUES[data], begin, end), np.logical_or.reduceat(twice, first) if count and len(first) else twice
 
     def post_grams(table: pa.Table) -> pa.Table:
-        found = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x[6] for x in contexts(table))]))
+        held = [np.zeros(0, np.uint64)]
+        for chunk in in_chunks(table):
+            least = least_grams(*text_bytes(chunk["text"]), length, count=False)[1]
+            held.append(least[np.append(True, least[1:] != least[:-1])[: len(least)]])
+        found = np.unique(np.concatenate(held))
         return exchange.rows(list(exchange.post(table["block"][0].as_py(), found, count, kind=np.uint32)), exchange.POSTS_ARROW)
 
     def seen_before(prints: np.ndarray, seen: set) -> np.ndarray:
@@ -216,7 +223,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str =
     def send(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return exchange.rows([], CONTEXTS_ARROW)
-        elsewhere, seen, parts, done = exchange.answers_of(answers, np.uint32), set(), list(contexts(table)), 0
+        elsewhere, seen, parts, done = exchange.answers_of(answers, np.uint32), set(), list(contexts(table, count=True)), 0
         distinct, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x[6] for x in parts)]), return_counts=True)
         here, out = distinct[times > 1], {}
         for data, offsets, ids, row, begin, end, least, prints, inside in parts:
