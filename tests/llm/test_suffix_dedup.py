@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cProfile
 import random
 
 import numpy as np
@@ -19,6 +20,13 @@ def test_suffix_array_equals_sorted_suffixes():
         assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda k: text[k:].tolist())
 
 
+def test_sorting_takes_steps_by_letter_not_by_suffix():
+    text = np.append(np.random.default_rng(3).integers(1, 60, 100_000), 0)
+    profile = cProfile.Profile()
+    profile.runcall(suffix_array, text)
+    assert sum(x.callcount for x in profile.getstats()) < 50_000
+
+
 def expected(rows, length):
     seen, found = set(), {}
     for doc, text, _ in sorted(rows, key=lambda x: (x[0] is None, x[0])):
