@@ -76,6 +76,16 @@ def _country_bucket() -> F.Column:
     return F.pmod(F.xxhash64("country_region"), F.lit(COUNTRY_BUCKETS)).cast("int")
 
 
+def _reports_per_day(reports: DataFrame) -> DataFrame:
+    """How many reports each observation day has.
+
+    They are counted per date text first, so that each text is parsed once.  A
+    plain distinct there would be dropped by Spark, which would parse every report's.
+    """
+    texts = reports.groupBy("observation_date").agg(F.count(F.lit(1)).alias("_n"))
+    return texts.groupBy(report_date("observation_date").alias(DAY)).agg(F.sum("_n").alias("reports"))
+
+
 def _unseen(reports: DataFrame, seen: DataFrame | None) -> DataFrame:
     """The distinct ``reports`` that ``seen`` does not hold, with their day; those without a valid day are left out."""
     marked = reports.select(*REPORT_COLUMNS, report_date("observation_date").alias(DAY), F.lit(False).alias("_seen"))
@@ -99,8 +109,7 @@ def merge_reports(spark: SparkSession, batch: DataFrame, state_dir: str) -> list
     # The days a batch touches are values of a fixed calendar (at most one
     # per day of the covered range), so the list is small; filtering on it
     # prunes month partitions and, through file statistics, other days.
-    texts = batch.select("observation_date").distinct()
-    days = [r[DAY] for r in texts.select(report_date("observation_date").alias(DAY)).distinct().collect() if r[DAY]]
+    days = [r[DAY] for r in _reports_per_day(batch).collect() if r[DAY]]
     if not days:
         return []
     months = sorted({d.isoformat()[:7] for d in days})

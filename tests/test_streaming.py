@@ -210,3 +210,13 @@ def test_new_reports_are_found_in_one_shuffle(spark):
     assert _sorted(fresh.select("country_region", "province_state", "confirmed")) == [("A", "P1", "6.0"), ("A", "P2", "4"), ("A", "P3", " 2")]
     plan = fresh._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in plan and DAY in fresh.columns
+
+
+def test_a_batch_parses_each_date_text_once(spark):
+    from cumulus.streaming.daily_merge import DAY, _reports_per_day
+
+    per_day = _reports_per_day(spark.createDataFrame(ROWS, SCHEMA))
+    assert {str(r[DAY]): r["reports"] for r in per_day.collect()} == {"2020-01-25": 5, "2020-01-26": 1, "2020-02-01": 2, "None": 1}
+    counted_per_text = per_day._jdf.queryExecution().optimizedPlan().toString().splitlines()[-2:]
+    assert any("Aggregate [observation_date" in x or "Project [observation_date" in x for x in counted_per_text)
+    assert not any("gettimestamp" in x.lower() or "RLIKE" in x for x in counted_per_text)
